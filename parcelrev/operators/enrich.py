@@ -32,7 +32,7 @@ def attach_air_flag(df: DataFrame, shipment_routes: DataFrame,
     return df.join(air_flag_rows(shipment_routes, policy), "vendor_tracking_id", "left")
 
 
-def _lookup_pincode(df: DataFrame, side: str) -> "F.Column":
+def _lookup_pincode(side: str):
     """Pincode to look up: reverse pickups swap the pickup and delivery addresses."""
     rvp = F.col("shipment_type") == "rvp"
     src, dst = F.col("source_address_pincode"), F.col("destination_address_pincode")
@@ -51,7 +51,7 @@ def attach_destination_geo(df: DataFrame, geo: DataFrame, max_broadcast_rows: in
         F.col("state").alias("destination_state"), F.col("zone").alias("destination_zone"),
     )
     dim = bounded_broadcast(dim, max_broadcast_rows)
-    keyed = df.withColumn("_dest_lookup", _lookup_pincode(df, "destination"))
+    keyed = df.withColumn("_dest_lookup", _lookup_pincode("destination"))
     return keyed.join(dim, keyed["_dest_lookup"] == dim["destination_pincode"], "left").drop("_dest_lookup")
 
 
@@ -62,7 +62,7 @@ def attach_source_geo(df: DataFrame, geo: DataFrame, max_broadcast_rows: int = 1
         F.col("state").alias("source_state"),
     )
     dim = bounded_broadcast(dim, max_broadcast_rows)
-    keyed = df.withColumn("_src_lookup", _lookup_pincode(df, "source"))
+    keyed = df.withColumn("_src_lookup", _lookup_pincode("source"))
     return keyed.join(dim, keyed["_src_lookup"] == dim["source_pincode"], "left").drop("_src_lookup")
 
 

@@ -1,174 +1,4 @@
--- Revenue fact written as plain SQL (DuckDB dialect) over the views
--- shipments, weight_profiles, shipment_routes, geo and rate_card.
--- Used by the tests as an independent statement of what the Spark job returns.
-WITH t AS (
-    SELECT *
-    FROM shipments
-    WHERE length(vendor_tracking_id) > 5
-      AND shipment_carrier IN ('3PL', 'FSD')
-      AND vendor_tracking_id <> 'not_assigned'
-),
-p AS (
-    SELECT vendor_tracking_id,
-           CASE WHEN shipment_dead_weight > volumetric_weight THEN shipment_dead_weight
-                ELSE volumetric_weight END AS pw
-    FROM weight_profiles
-),
-h AS (
-    SELECT vendor_tracking_id, CASE WHEN number_of_air_hops > 0 THEN 1 ELSE 0 END AS air_flag
-    FROM shipment_routes
-    WHERE shipment_carrier = 'FSD'
-),
-z AS (
-    SELECT seller_id, CAST(received_at_origin_facility_datetime AS DATE) AS d,
-           count(vendor_tracking_id) AS n
-    FROM shipments
-    WHERE seller_type = 'Non-FA' AND shipment_carrier = 'FSD'
-    GROUP BY 1, 2
-),
-s0 AS (
-    SELECT t.*, p.pw, h.air_flag,
-           u.pincode AS destination_pincode, u.city AS destination_city,
-           u.state AS destination_state, u.zone AS destination_zone,
-           v.pincode AS source_pincode, v.city AS source_city, v.state AS source_state,
-           coalesce(shipment_dispatch_datetime, shipment_first_received_at_datetime,
-                    shipment_created_at_datetime) AS start_ts,
-           coalesce(shipment_delivered_at_datetime, logistics_promise_datetime) AS end_ts
-    FROM t
-    LEFT JOIN p ON p.vendor_tracking_id = t.vendor_tracking_id
-    LEFT JOIN h ON h.vendor_tracking_id = t.vendor_tracking_id
-    LEFT JOIN geo u ON (CASE WHEN t.shipment_type = 'rvp' THEN t.source_address_pincode
-                             ELSE t.destination_address_pincode END) = u.pincode
-    LEFT JOIN geo v ON (CASE WHEN t.shipment_type = 'rvp' THEN t.destination_address_pincode
-                             ELSE t.source_address_pincode END) = v.pincode
-),
-s1 AS (
-    SELECT s0.*,
-           CAST(month(start_ts) AS INTEGER) AS actual_month,
-           CASE WHEN date_diff('day', CAST(start_ts AS DATE), CAST(end_ts AS DATE)) < 0 THEN 3
-                ELSE CAST(date_diff('day', CAST(start_ts AS DATE), CAST(end_ts AS DATE)) AS INTEGER)
-           END AS sla,
-           CAST(CASE WHEN pw IS NULL OR pw = 0 THEN
-                         CASE WHEN substr(vendor_tracking_id, 1, 3) = 'FMP' THEN 850 ELSE 1400 END
-                     WHEN pw <= 15000 THEN pw ELSE 10000 END AS DOUBLE) AS bw
-    FROM s0
-),
-s AS (
-    SELECT s1.*,
-           CAST(floor(bw / 500) AS BIGINT) * 500 AS wb,
-           CASE WHEN shipment_value > 20000 THEN 'ASP>20K'
-                WHEN shipment_value > 15000 THEN 'ASP_15K_to_20K'
-                WHEN shipment_value > 10000 THEN 'ASP_10K_to_15K'
-                WHEN shipment_value > 5000 THEN 'ASP_5K_to_10K'
-                ELSE 'ASP<5K' END AS asp_bucket,
-           CASE WHEN fin_zone = 'INTRACITY' THEN 'LOCAL'
-                WHEN fin_zone IN ('Missing', 'INTRAZONE') THEN 'ZONAL'
-                WHEN source_city IN ('CHENNAI', 'MUMBAI', 'NEW DELHI', 'KOLKATA', 'BANGALORE',
-                                     'HYDERABAD', 'AHMEDABAD', 'PUNE')
-                     AND destination_city IN ('CHENNAI', 'MUMBAI', 'NEW DELHI', 'KOLKATA', 'BANGALORE',
-                                              'HYDERABAD', 'AHMEDABAD', 'PUNE')
-                     AND source_city <> destination_city
-                    THEN CASE WHEN sla < 4 THEN 'METRO_EXPRESS' ELSE 'METRO_NONEXPRESS' END
-                WHEN destination_state IN ('SIKKIM', 'ASSAM', 'MANIPUR', 'MEGHALAYA', 'MIZORAM',
-                                           'ARUNACHAL PRADESH', 'NAGALAND', 'TRIPURA', 'JAMMU AND KASHMIR')
-                    THEN 'JK_NE'
-                WHEN lzn_flag = 'ROI' AND destination_zone IN ('SOUTH', 'WEST')
-                    THEN CASE WHEN sla < 4 THEN 'ROI_EXPRESS' ELSE 'ROI_STANDARD' END
-                ELSE 'ROI_BLENDED' END AS zone_name
-    FROM s1
-),
-x AS (
-    SELECT s.*, rc.lzn, rc.min_promised_sla, rc.max_promised_sla, rc.forward_rate, z.n,
-        CAST(CASE WHEN shipment_carrier = 'FSD' AND sla >= rc.min_promised_sla AND sla <= rc.max_promised_sla
-                   AND (shipment_priority_flag = 'Normal' OR shipment_priority_flag IS NULL)
-                   AND shipment_type = 'forward'
-                   AND shipment_current_status NOT IN ('pickup_leg_complete', 'pickup_leg_completed')
-             THEN rc.forward_rate ELSE 0 END AS DECIMAL(24, 5)) AS delivery_revenue,
-        CAST(CASE WHEN shipment_carrier = 'FSD' AND seller_type IN ('Non-FA', 'FA', 'WSR')
-             THEN shipment_value * 0.001 ELSE 0 END AS DECIMAL(24, 5)) AS risk_surcharge,
-        CAST(CASE WHEN shipment_carrier = 'FSD' AND sla >= rc.min_promised_sla AND sla <= rc.max_promised_sla
-                   AND (shipment_priority_flag = 'Normal' OR shipment_priority_flag IS NULL)
-                   AND shipment_type NOT IN ('rvp', 'merchant_return')
-                   AND shipment_current_status NOT IN ('pickup_leg_complete', 'pickup_leg_completed')
-             THEN rc.forward_rate ELSE 0 END AS DECIMAL(24, 5)) AS forward_revenue,
-        CAST(CASE WHEN shipment_carrier = 'FSD' AND sla >= rc.min_promised_sla AND sla <= 20000
-                   AND lower(shipment_type) LIKE '%rto%'
-             THEN rc.rto_rate ELSE 0 END AS DECIMAL(24, 5)) AS rto_revenue,
-        CAST(CASE WHEN shipment_carrier = 'FSD' AND sla >= rc.min_promised_sla AND sla <= 20000
-                   AND (lower(shipment_type) LIKE '%rto%' OR lower(shipment_type) LIKE '%rvp%')
-             THEN CASE WHEN seller_type = 'Non-FA' THEN 10 ELSE 5 END ELSE 0 END AS DECIMAL(24, 5))
-            AS return_processing_charges,
-        CAST(CASE WHEN shipment_carrier = 'FSD' AND payment_type = 'COD'
-                   AND (payment_mode = 'COD' OR payment_mode IS NULL) AND shipment_type = 'forward'
-                   AND shipment_current_status NOT IN ('pickup_leg_complete', 'pickup_leg_completed')
-             THEN CASE WHEN shipment_value < 20000 THEN rc.cod_collection_charge_lt_20k
-                       ELSE rc.cod_collection_charge_gte_20k END
-             ELSE 0 END AS DECIMAL(24, 5)) AS cod_revenue,
-        CAST(CASE WHEN shipment_carrier = 'FSD' AND payment_type = 'COD' AND shipment_type = 'forward'
-                   AND payment_mode = 'POS'
-             THEN 0.012 * shipment_value ELSE 0 END AS DECIMAL(24, 5)) AS pos_revenue,
-        CAST(CASE WHEN shipment_carrier = 'FSD' AND sla >= rc.min_promised_sla AND sla <= rc.max_promised_sla
-             THEN (CASE WHEN shipment_priority_flag LIKE 'NDD%'
-                        THEN CASE WHEN air_flag = 1 THEN rc.ndd_charge_air ELSE rc.ndd_charge END
-                        ELSE 0 END)
-                + (CASE WHEN shipment_priority_flag LIKE 'SDD%' THEN rc.sdd_charge ELSE 0 END)
-             ELSE 0 END AS DECIMAL(24, 5)) AS priority_shipment_revenue,
-        CAST(CASE WHEN shipment_carrier = 'FSD' AND sla >= rc.min_promised_sla AND sla <= rc.max_promised_sla
-                   AND (shipment_priority_flag LIKE 'NDD%' OR shipment_priority_flag LIKE 'SDD%')
-             THEN (CASE WHEN shipment_priority_flag LIKE 'NDD%'
-                        THEN CASE WHEN air_flag = 1 THEN rc.ndd_charge_air ELSE rc.ndd_charge END
-                        ELSE 0 END)
-                + (CASE WHEN shipment_priority_flag LIKE 'SDD%' THEN rc.sdd_charge ELSE 0 END)
-                - rc.forward_rate
-             ELSE 0 END AS DECIMAL(24, 5)) AS priority_shipment_incremental_revenue,
-        CAST(CASE WHEN shipment_carrier = 'FSD' AND shipment_type = 'rvp'
-             THEN rc.rvp_rate ELSE 0 END AS DECIMAL(24, 5)) AS rvp_revenue,
-        CAST(CASE WHEN shipment_carrier = 'FSD' AND lower(reverse_shipment_type) = 'replacement'
-                   AND shipment_type = 'rvp'
-             THEN 10 ELSE 0 END AS DECIMAL(24, 5)) AS replacement_discount,
-        CAST(CASE WHEN shipment_carrier = 'FSD' AND sla >= rc.min_promised_sla AND sla <= 20000
-                   AND seller_type = 'Non-FA' AND shipment_current_status <> 'not_received'
-                   AND shipment_type NOT IN ('rvp', 'merchant_return')
-             THEN CASE WHEN z.n > 300 THEN rc.first_mile_rate_300
-                       WHEN z.n < 300 AND z.n > 70 THEN rc.first_mile_rate_70_300
-                       ELSE rc.first_mile_rate_70 END
-             ELSE 0 END AS DECIMAL(24, 5)) AS first_mile_revenue,
-        CASE WHEN shipment_carrier = 'FSD' AND sla >= rc.min_promised_sla AND sla <= 20000
-                  AND shipment_fa_flag = 0 AND shipment_current_status <> 'not_received'
-                  AND shipment_type NOT IN ('rvp', 'merchant_return')
-             THEN CASE WHEN z.n >= 300 THEN 'GTE_300'
-                       WHEN z.n < 300 AND z.n > 70 THEN 'BW_70_300'
-                       ELSE 'LTE_70' END
-             ELSE 'NOT_APPLICABLE' END AS first_mile_revenue_flag,
-        CAST(CASE WHEN shipment_carrier = '3PL' THEN 10 ELSE 0 END AS DECIMAL(24, 5)) AS handover_revenue_3pl
-    FROM s
-    LEFT JOIN rate_card rc
-           ON s.zone_name = rc.lzn AND s.actual_month = rc.rate_card_month AND s.wb = rc.weight_bucket_min
-    LEFT JOIN z
-           ON s.seller_id = z.seller_id AND CAST(s.received_at_origin_facility_datetime AS DATE) = z.d
-),
-k AS (
-    SELECT x.*,
-        CAST(year(shipment_dispatch_datetime) * 10000 + month(shipment_dispatch_datetime) * 100
-             + day(shipment_dispatch_datetime) AS INTEGER) AS shipment_dispatch_date_key,
-        CAST(hour(shipment_dispatch_datetime) * 100 + minute(shipment_dispatch_datetime) AS INTEGER)
-            AS shipment_dispatch_time_key,
-        CAST(year(shipment_first_received_at_datetime) * 10000 + month(shipment_first_received_at_datetime) * 100
-             + day(shipment_first_received_at_datetime) AS INTEGER) AS shipment_received_at_date_key,
-        CAST(hour(shipment_first_received_at_datetime) * 100 + minute(shipment_first_received_at_datetime)
-             AS INTEGER) AS shipment_received_at_time_key,
-        CAST(year(received_at_origin_facility_datetime) * 10000 + month(received_at_origin_facility_datetime) * 100
-             + day(received_at_origin_facility_datetime) AS INTEGER)
-            AS shipment_received_at_origin_facility_date_key,
-        CAST(hour(received_at_origin_facility_datetime) * 100 + minute(received_at_origin_facility_datetime)
-             AS INTEGER) AS shipment_received_at_origin_facility_time_key,
-        bw / 1000 AS billable_weight_kg,
-        CASE WHEN sla < 4 THEN '<= 3 Days' ELSE '> 3 Days' END AS sla_bucket,
-        CAST(wb AS VARCHAR) || '-' || CAST(wb + 500 AS VARCHAR) AS weight_bucket,
-        md5('pincode:' || source_pincode) AS source_pincode_key,
-        md5('pincode:' || destination_pincode) AS destination_pincode_key
-    FROM x
-)
+-- Revenue fact over the priced rows of priced_rows.sql (DuckDB dialect).
 SELECT vendor_tracking_id, shipment_fa_flag, seller_id, lzn,
        shipment_dispatch_date_key, shipment_dispatch_time_key,
        shipment_received_at_date_key, shipment_received_at_time_key,

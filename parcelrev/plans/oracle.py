@@ -360,3 +360,29 @@ ORACLE_SQL = {
         WHERE e.shipment_weight IS NOT NULL AND p.pw IS NOT NULL
         GROUP BY e.seller_id""",
 }
+
+_EVENTS_ONCE = """
+SELECT event_id, vendor_tracking_id, event_status, hub_id, event_at, ingested_at, remarks
+FROM (SELECT *, row_number() OVER (PARTITION BY event_id) AS copy_no FROM shipment_events)
+WHERE copy_no = 1
+"""
+
+ORACLE_SQL.update({
+    "shipment_events_dedup_stream": _EVENTS_ONCE,
+    "hub_hourly_event_counts_stream": f"""
+        SELECT hub_id, date_trunc('hour', event_at) AS window_start, count(*) AS events,
+               count(*) FILTER (WHERE lower(trim(event_status)) = 'delivered') AS delivered_events
+        FROM ({_EVENTS_ONCE}) GROUP BY 1, 2""",
+    "late_event_quarantine": f"""
+        SELECT event_id, vendor_tracking_id, event_at, ingested_at,
+               (epoch_us(ingested_at) - epoch_us(event_at)) // 1000000 AS lateness_seconds
+        FROM ({_EVENTS_ONCE}) WHERE ingested_at > event_at + INTERVAL 24 HOURS""",
+    "shipment_current_status": f"""
+        SELECT vendor_tracking_id, event_status AS current_status, event_at AS status_at, hub_id, events
+        FROM (SELECT *, row_number() OVER (PARTITION BY vendor_tracking_id
+                                           ORDER BY event_at DESC, ingested_at DESC, event_id DESC) AS rn,
+                     count(*) OVER (PARTITION BY vendor_tracking_id) AS events
+              FROM ({_EVENTS_ONCE}))
+        WHERE rn = 1""",
+    "seller_daily_volume_stream": SELLER_DAILY_VOLUME_SQL,
+})

@@ -40,30 +40,36 @@ def _lookup_pincode(side: str):
         dst if side == "destination" else src)
 
 
-def attach_destination_geo(df: DataFrame, geo: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def geo_dimension(geo: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+    """``geo`` prepared for lookups: broadcast when a bounded count proves it small."""
+    return bounded_broadcast(geo, max_broadcast_rows)
+
+
+def attach_destination_geo(df: DataFrame, geo: DataFrame, max_broadcast_rows: int | None = 1_000_000) -> DataFrame:
     """Add destination pincode, city, state and zone from ``geo``.
 
     The key is the pickup address for reverse pickups (type exactly 'rvp'),
-    otherwise the delivery address.
+    otherwise the delivery address. Pass ``max_broadcast_rows=None`` when
+    ``geo`` already went through :func:`geo_dimension`.
     """
+    if max_broadcast_rows is not None:
+        geo = geo_dimension(geo, max_broadcast_rows)
     dim = geo.select(
         F.col("pincode").alias("destination_pincode"), F.col("city").alias("destination_city"),
         F.col("state").alias("destination_state"), F.col("zone").alias("destination_zone"),
     )
-    dim = bounded_broadcast(dim, max_broadcast_rows)
-    keyed = df.withColumn("_dest_lookup", _lookup_pincode("destination"))
-    return keyed.join(dim, keyed["_dest_lookup"] == dim["destination_pincode"], "left").drop("_dest_lookup")
+    return df.join(dim, _lookup_pincode("destination") == dim["destination_pincode"], "left")
 
 
-def attach_source_geo(df: DataFrame, geo: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def attach_source_geo(df: DataFrame, geo: DataFrame, max_broadcast_rows: int | None = 1_000_000) -> DataFrame:
     """Add source pincode, city and state from ``geo`` (mirror of the destination lookup)."""
+    if max_broadcast_rows is not None:
+        geo = geo_dimension(geo, max_broadcast_rows)
     dim = geo.select(
         F.col("pincode").alias("source_pincode"), F.col("city").alias("source_city"),
         F.col("state").alias("source_state"),
     )
-    dim = bounded_broadcast(dim, max_broadcast_rows)
-    keyed = df.withColumn("_src_lookup", _lookup_pincode("source"))
-    return keyed.join(dim, keyed["_src_lookup"] == dim["source_pincode"], "left").drop("_src_lookup")
+    return df.join(dim, _lookup_pincode("source") == dim["source_pincode"], "left")
 
 
 def with_shipment_attributes(df: DataFrame, policy: RevenuePolicy = DEFAULT_POLICY) -> DataFrame:

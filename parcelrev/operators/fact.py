@@ -19,9 +19,9 @@ def price_rows(matched: DataFrame, policy: RevenuePolicy = DEFAULT_POLICY) -> Da
     return matched.withColumns(cols)
 
 
-def with_fact_keys(priced: DataFrame, policy: RevenuePolicy = DEFAULT_POLICY) -> DataFrame:
-    """Add the dimension keys and labels the fact groups by."""
-    return priced.withColumns({
+def fact_key_columns(policy: RevenuePolicy = DEFAULT_POLICY) -> dict:
+    """The dimension keys and labels the fact groups by, as ``{name: Column}``."""
+    return {
         "shipment_dispatch_date_key": K.date_key("shipment_dispatch_datetime"),
         "shipment_dispatch_time_key": K.time_key("shipment_dispatch_datetime"),
         "shipment_received_at_date_key": K.date_key("shipment_first_received_at_datetime"),
@@ -33,7 +33,20 @@ def with_fact_keys(priced: DataFrame, policy: RevenuePolicy = DEFAULT_POLICY) ->
         "weight_bucket": A.slab_label(policy=policy),
         "source_pincode_key": K.surrogate_key("pincode", "source_pincode"),
         "destination_pincode_key": K.surrogate_key("pincode", "destination_pincode"),
-    })
+    }
+
+
+def with_fact_keys(priced: DataFrame, policy: RevenuePolicy = DEFAULT_POLICY) -> DataFrame:
+    """Add the dimension keys and labels the fact groups by."""
+    return priced.withColumns(fact_key_columns(policy))
+
+
+def priced_with_keys(matched: DataFrame, policy: RevenuePolicy = DEFAULT_POLICY) -> DataFrame:
+    """Charges, tier label and fact keys added in one projection."""
+    cols = C.charge_columns(policy)
+    cols["first_mile_revenue_flag"] = C.first_mile_flag(policy)
+    cols.update(fact_key_columns(policy))
+    return matched.withColumns(cols)
 
 
 def vas_revenue_term():

@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelrev.operators import enrich as E
-from parcelrev.operators.fact import price_rows, rollup_fact, with_fact_keys
+from parcelrev.operators.fact import priced_with_keys, rollup_fact
 from parcelrev.operators.shipments import eligible_shipments
 from parcelrev.policy import DEFAULT_POLICY, RevenuePolicy
 from parcelrev.schemas import REVENUE_SHIPMENT_COLUMNS
@@ -56,10 +56,14 @@ def enriched_shipments(inputs: RevenueInputs, policy: RevenuePolicy = DEFAULT_PO
     df = eligible_shipments(inputs.shipments, policy)
     if with_volume:
         df = E.attach_seller_volume(df, E.seller_daily_volume(inputs.shipments, policy))
+    # One hash partitioning on the tracking id serves the weight and route joins and
+    # the final rollup; it is the shuffle those joins would need anyway at scale.
+    df = df.repartition("vendor_tracking_id")
     df = E.attach_weight(df, inputs.weight_profiles)
     df = E.attach_air_flag(df, inputs.shipment_routes, policy)
-    df = E.attach_destination_geo(df, inputs.geo)
-    df = E.attach_source_geo(df, inputs.geo)
+    geo = E.geo_dimension(inputs.geo)
+    df = E.attach_destination_geo(df, geo, max_broadcast_rows=None)
+    df = E.attach_source_geo(df, geo, max_broadcast_rows=None)
     return E.with_shipment_attributes(df, policy)
 
 
@@ -70,7 +74,7 @@ def matched_rows(inputs: RevenueInputs, policy: RevenuePolicy = DEFAULT_POLICY)
 
 def priced_rows(inputs: RevenueInputs, policy: RevenuePolicy = DEFAULT_POLICY) -> DataFrame:
     """Matched rows with the thirteen charges, the tier label and the fact keys."""
-    return with_fact_keys(price_rows(matched_rows(inputs, policy), policy), policy)
+    return priced_with_keys(matched_rows(inputs, policy), policy)
 
 
 def revenue_fact(inputs: RevenueInputs, policy: RevenuePolicy = DEFAULT_POLICY) -> DataFrame:

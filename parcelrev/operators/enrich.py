@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from parcelrev.functions import attributes as A
 from parcelrev.operators.dimensions import bounded_broadcast
 from parcelrev.operators.shipments import air_flag as air_flag_rows
+from parcelrev.operators.shipments import eligibility
 from parcelrev.operators.shipments import profiled_weight as profiled_weight_rows
 from parcelrev.policy import DEFAULT_POLICY, RevenuePolicy
 
@@ -118,14 +119,51 @@ def seller_daily_volume(shipments: DataFrame, policy: RevenuePolicy = DEFAULT_PO
     )
 
 
-def attach_seller_volume(df: DataFrame, volumes: DataFrame) -> DataFrame:
+def seller_day_stats(shipments: DataFrame, policy: RevenuePolicy = DEFAULT_POLICY) -> DataFrame:
+    """Per seller and origin-facility date: the first-mile volume and the eligible-row load.
+
+    ``no_of_daily_first_mile_shipments`` equals :func:`seller_daily_volume`
+    (NULL where the seller-day has no own-network pickup-seller row), and
+    ``eligible_rows`` counts the rows that will look the volume up. One
+    partial-then-final aggregation over the raw table computes both.
+    """
+    counted = (F.col("seller_type") == policy.pickup_seller_type) & (F.col("shipment_carrier") == policy.own_carrier)
+    has_counted_rows = F.count(F.when(counted, F.lit(1))) > 0
+    return (
+        shipments.groupBy("seller_id",
+                          F.to_date("received_at_origin_facility_datetime").alias("received_at_origin_facility_date"))
+        .agg(F.when(has_counted_rows, F.count(F.when(counted, F.col("vendor_tracking_id"))))
+             .alias("no_of_daily_first_mile_shipments"),
+             F.count(F.when(eligibility(policy), F.lit(1))).alias("eligible_rows"))
+    )
+
+
+def attach_seller_volume(df: DataFrame, stats: DataFrame, rows_per_task: int = 2_000_000) -> DataFrame:
     """Add the seller-day volume to every shipment of that seller and origin-facility day.
 
-    The volume side has one row per seller-day, so the join never multiplies
-    rows. Adaptive execution broadcasts it when its measured size is small and
-    otherwise splits skewed seller-day partitions of the shipment side.
+    ``stats`` comes from :func:`seller_day_stats`; it has one row per
+    seller-day, so the join never multiplies rows.
+
+    Skew: a seller-day whose eligible rows exceed ``rows_per_task`` is hot.
+    Its rows are spread over ``ceil(rows / rows_per_task)`` salt values (a
+    deterministic hash of the row, so a retried task routes rows the same
+    way), and only its volume row is repeated once per salt. Since every hot
+    seller-day holds more than ``rows_per_task`` rows, there are at most
+    (all rows / ``rows_per_task``) of them, which bounds the broadcast list.
+    Adaptive execution broadcasts the whole volume table when it is small.
     """
+    keys = ["seller_id", "received_at_origin_facility_date"]
     keyed = df.withColumn("received_at_origin_facility_date",
                           F.to_date("received_at_origin_facility_datetime"))
-    vol = volumes.repartition("seller_id", "received_at_origin_facility_date")
-    return keyed.join(vol, ["seller_id", "received_at_origin_facility_date"], "left")
+    hot = F.broadcast(
+        stats.where(F.col("eligible_rows") > rows_per_task)
+        .select(*keys, F.ceil(F.col("eligible_rows") / rows_per_task).cast("int").alias("_salts")))
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    salted = (keyed.join(hot, keys, "left")
+              .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0))
+                          .otherwise(F.pmod(row_hash, F.col("_salts")).cast("int"))))
+    volume = (stats.join(hot, keys, "left")
+              .select(*keys, "no_of_daily_first_mile_shipments",
+                      F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1))
+                      .alias("_salt")))
+    return salted.join(volume, keys + ["_salt"], "left").drop("_salt", "_salts")

@@ -51,11 +51,11 @@ def load_inputs(spark: SparkSession, root: str) -> RevenueInputs:
 
 
 def enriched_shipments(inputs: RevenueInputs, policy: RevenuePolicy = DEFAULT_POLICY,
-                       with_volume: bool = True) -> DataFrame:
+                       with_volume: bool = True, rows_per_task: int = 2_000_000) -> DataFrame:
     """Eligible shipments with volume, weight, air flag, geography and attributes."""
     df = eligible_shipments(inputs.shipments, policy)
     if with_volume:
-        df = E.attach_seller_volume(df, E.seller_daily_volume(inputs.shipments, policy))
+        df = E.attach_seller_volume(df, E.seller_day_stats(inputs.shipments, policy), rows_per_task)
     # One hash partitioning on the tracking id serves the weight and route joins and
     # the final rollup; it is the shuffle those joins would need anyway at scale.
     df = df.repartition("vendor_tracking_id")

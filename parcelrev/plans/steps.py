@@ -153,7 +153,7 @@ def seller_daily_volume(spark: SparkSession, root: str) -> DataFrame:
 def attach_seller_volume(spark: SparkSession, root: str) -> DataFrame:
     """Eligible rows with their seller-day first-mile volume."""
     raw = revenue_shipments(spark, root)
-    df = E.attach_seller_volume(S.eligible_shipments(raw), E.seller_daily_volume(raw))
+    df = E.attach_seller_volume(S.eligible_shipments(raw), E.seller_day_stats(raw))
     return df.select("vendor_tracking_id", "seller_id", "received_at_origin_facility_date",
                      "no_of_daily_first_mile_shipments")
 

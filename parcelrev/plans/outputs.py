@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelrev.operators import enrich as E
+from parcelrev.operators.fact import priced_with_keys, rollup_fact
+from parcelrev.operators.shipments import eligible_shipments
 from parcelrev.plans import steps
+from parcelrev.plans.revenue import RevenueInputs, enriched_shipments
+from parcelrev.policy import DEFAULT_POLICY, RevenuePolicy
 from parcelrev.schemas import FACT_COLUMNS
 from parcelrev.session import work_dir
 from parcelrev.sources.sinks import overwrite_fact as write_fact
@@ -41,3 +46,43 @@ def revenue_fact_by_dispatch_month(spark: SparkSession, root: str, target: str |
     write_by_dispatch_month(steps.revenue_fact(spark, root), target)
     back = read_snapshot(spark, target)
     return back.select(*FACT_COLUMNS, F.col("dispatch_month").cast("int"))
+
+
+def touched_tracking_ids(inputs: RevenueInputs, late_batch: DataFrame,
+                         policy: RevenuePolicy = DEFAULT_POLICY) -> DataFrame:
+    """Tracking ids whose fact rows a late batch can change.
+
+    These are the ids in the batch, plus every eligible shipment of a seller-day
+    whose first-mile volume the batch changes, because the volume decides the
+    pickup tier of all shipments of that seller-day.
+    """
+    counted = ((F.col("seller_type") == policy.pickup_seller_type)
+               & (F.col("shipment_carrier") == policy.own_carrier)
+               & F.col("vendor_tracking_id").isNotNull())
+    day = F.to_date("received_at_origin_facility_datetime")
+    changed_days = (late_batch.where(counted)
+                    .select("seller_id", day.alias("received_at_origin_facility_date")).distinct())
+    same_day = (eligible_shipments(inputs.shipments, policy)
+                .withColumn("received_at_origin_facility_date", day)
+                .join(changed_days, ["seller_id", "received_at_origin_facility_date"], "left_semi")
+                .select("vendor_tracking_id"))
+    return (late_batch.select("vendor_tracking_id").unionByName(same_day)
+            .where(F.col("vendor_tracking_id").isNotNull()).distinct())
+
+
+def upsert_fact(target: str, inputs: RevenueInputs, late_batch: DataFrame,
+                policy: RevenuePolicy = DEFAULT_POLICY) -> str:
+    """Merge a late batch of shipment records into the fact stored at ``target``.
+
+    ``inputs.shipments`` must already include the late rows. Fact rows of the
+    touched tracking ids are recomputed from the updated inputs; all other rows
+    are kept as stored. The merged table is committed as a new snapshot, so
+    readers switch from the old table to the new one at once.
+    """
+    spark = late_batch.sparkSession
+    touched = touched_tracking_ids(inputs, late_batch, policy)
+    recomputed = rollup_fact(priced_with_keys(
+        E.match_rate_card(enriched_shipments(inputs, policy, only_ids=touched), inputs.rate_card, policy),
+        policy))
+    kept = read_fact(spark, target).join(touched, "vendor_tracking_id", "left_anti")
+    return write_snapshot(kept.unionByName(recomputed).select(*FACT_COLUMNS), target)

@@ -51,9 +51,16 @@ def load_inputs(spark: SparkSession, root: str) -> RevenueInputs:
 
 
 def enriched_shipments(inputs: RevenueInputs, policy: RevenuePolicy = DEFAULT_POLICY,
-                       with_volume: bool = True, rows_per_task: int = 2_000_000) -> DataFrame:
-    """Eligible shipments with volume, weight, air flag, geography and attributes."""
+                       with_volume: bool = True, rows_per_task: int = 2_000_000,
+                       only_ids: DataFrame | None = None) -> DataFrame:
+    """Eligible shipments with volume, weight, air flag, geography and attributes.
+
+    ``only_ids`` (a DataFrame with ``vendor_tracking_id``) restricts the priced
+    shipments to those ids; seller-day volumes still count the whole raw table.
+    """
     df = eligible_shipments(inputs.shipments, policy)
+    if only_ids is not None:
+        df = df.join(only_ids.select("vendor_tracking_id").distinct(), "vendor_tracking_id", "left_semi")
     if with_volume:
         df = E.attach_seller_volume(df, E.seller_day_stats(inputs.shipments, policy), rows_per_task)
     # One hash partitioning on the tracking id serves the weight and route joins and

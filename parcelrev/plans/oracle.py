@@ -1,4 +1,4 @@
-"""Reference statements in plain SQL (DuckDB dialect) of what the queries return.
+"""Plain-SQL statements (DuckDB dialect) of what the queries return.
 
 They are written independently of the Spark code, straight from the pricing
 rules, and the tests compare every query with its statement. Each runs over

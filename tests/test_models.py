@@ -1,4 +1,4 @@
-"""Learning jobs, judged on shipments held out from training."""
+"""Learning jobs, evaluated on shipments held out from training."""
 
 import pytest
 

@@ -3,11 +3,13 @@ audit sample is reproducible and proportionate, and pincode components agree
 with a brute-force union-find."""
 
 import math
+import random
 from collections import Counter, defaultdict
 
 import pytest
 
 from compare import data_root, duck
+from parcelrev.operators.components import connected_components
 from parcelrev.plans import approximate, steps
 from parcelrev.plans.oracle import ELIGIBLE, PRICING_ZONE_SQL
 
@@ -112,3 +114,20 @@ def test_components_match_union_find(spark, sf):
     got = {r.pincode: (r.component, r.component_size)
            for r in approximate.pincode_lane_components(spark, root).collect()}
     assert got == expected
+
+
+def test_components_on_built_graph(spark):
+    """A long path with scrambled names, a star, a self-link, repeats and NULL ends."""
+    rng = random.Random(5)
+    names = [f"n{i:03d}" for i in range(120)]
+    rng.shuffle(names)
+    path = names[:80]
+    edges = list(zip(path, path[1:]))
+    edges += [(names[80], leaf) for leaf in names[81:100]]
+    edges += [(names[100], names[100]), (names[101], names[102]), (names[102], names[101])]
+    edges += edges[:10]
+    rows = edges + [(names[103], None), (None, names[104]), (None, None)]
+    got = {r.node: (r.component, r.component_size)
+           for r in connected_components(spark.createDataFrame(rows, "src string, dst string")).collect()}
+    linked = {n for e in edges for n in e}
+    assert got == _union_find_components(edges, linked)

@@ -350,6 +350,22 @@ ORACLE_SQL = {
               FROM fact GROUP BY 1 HAVING count(*) > 1) f
         LEFT JOIN (SELECT vendor_tracking_id, count(*) AS eligible_rows FROM t GROUP BY 1) e
                ON e.vendor_tracking_id = f.vendor_tracking_id"""),
+    "seller_class_mismatch_report": f"""
+        SELECT seller_id, count(*) AS own_rows,
+               count(*) FILTER (WHERE seller_type = 'Non-FA' AND shipment_fa_flag IS DISTINCT FROM 0) AS type_only_rows,
+               count(*) FILTER (WHERE shipment_fa_flag = 0 AND seller_type IS DISTINCT FROM 'Non-FA') AS flag_only_rows,
+               count(*) FILTER (WHERE (seller_type = 'Non-FA') IS DISTINCT FROM (shipment_fa_flag = 0)
+                                  AND (seller_type = 'Non-FA' OR shipment_fa_flag = 0)) AS mismatched_rows
+        FROM ({ELIGIBLE}) WHERE shipment_carrier = 'FSD'
+        GROUP BY seller_id
+        HAVING count(*) FILTER (WHERE (seller_type = 'Non-FA') IS DISTINCT FROM (shipment_fa_flag = 0)
+                                  AND (seller_type = 'Non-FA' OR shipment_fa_flag = 0)) > 0""",
+    "rate_card_coverage_by_month": _with_priced("""
+        SELECT actual_month, count(*) AS shipments, count(*) FILTER (WHERE n > 0) AS matched_shipments,
+               sum(n) AS card_rows, count(*) FILTER (WHERE n = 0) AS unmatched_shipments,
+               count(*) FILTER (WHERE n > 0) / count(*) AS coverage
+        FROM (SELECT actual_month, vendor_tracking_id, count(lzn) AS n FROM k GROUP BY 1, 2)
+        GROUP BY actual_month"""),
     "weight_discrepancy_by_seller": f"""
         SELECT e.seller_id, count(*) AS compared_rows, sum(e.shipment_weight) AS declared_weight,
                sum(p.pw) AS profiled_weight,

@@ -186,3 +186,49 @@ def weight_discrepancy_by_seller(spark: SparkSession, root: str) -> DataFrame:
         F.sum("profiled_weight").alias("profiled_weight"),
         F.count(F.when(F.col("profiled_weight") > F.col("shipment_weight"), F.lit(1)))
         .alias("under_declared_rows"))
+
+
+def seller_class_mismatch_report(spark: SparkSession, root: str,
+                                 policy: RevenuePolicy = DEFAULT_POLICY) -> DataFrame:
+    """Sellers whose own-network shipments are classed differently by the two first-mile tests.
+
+    The first-mile charge is paid when the seller type is the pickup type
+    (``Non-FA``), while its tier label is given when ``shipment_fa_flag`` is 0.
+    A row where exactly one of the two holds is billed without a tier label or
+    labelled without a charge. Per seller: own-network eligible rows, rows
+    where only the seller type qualifies, rows where only the flag qualifies,
+    and their sum; sellers without such rows are left out. One partial and
+    final aggregation by seller, so a seller holding a large share of the rows
+    is reduced on the map side.
+    """
+    shipments = read_input(spark, root, "shipments", [
+        "vendor_tracking_id", "seller_id", "seller_type", "shipment_fa_flag", "shipment_carrier"])
+    own = S.eligible_shipments(shipments, policy).where(F.col("shipment_carrier") == policy.own_carrier)
+    by_type = F.coalesce(F.col("seller_type") == policy.pickup_seller_type, F.lit(False))
+    by_flag = F.coalesce(F.col("shipment_fa_flag") == 0, F.lit(False))
+    report = own.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("own_rows"),
+        F.count(F.when(by_type & ~by_flag, 1)).alias("type_only_rows"),
+        F.count(F.when(by_flag & ~by_type, 1)).alias("flag_only_rows"))
+    return (report.withColumn("mismatched_rows", F.col("type_only_rows") + F.col("flag_only_rows"))
+            .where(F.col("mismatched_rows") > 0))
+
+
+def rate_card_coverage_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per billing month, how many priced shipments found at least one rate-card row.
+
+    A month with low coverage usually means its rates were not loaded, and
+    every shipment of it would be billed without a rate. Counted per tracking
+    id: first by (month, tracking id), so the many card rows one shipment can
+    match collapse before the month totals, then by month. ``coverage`` is
+    matched over all shipments of the month.
+    """
+    matched = steps.matched_shipments(spark, root)
+    per_shipment = matched.groupBy("actual_month", "vendor_tracking_id").agg(
+        F.count("lzn").alias("card_rows"))
+    return (per_shipment.groupBy("actual_month").agg(
+        F.count(F.lit(1)).alias("shipments"),
+        F.count(F.when(F.col("card_rows") > 0, 1)).alias("matched_shipments"),
+        F.sum("card_rows").alias("card_rows"))
+        .withColumn("unmatched_shipments", F.col("shipments") - F.col("matched_shipments"))
+        .withColumn("coverage", F.col("matched_shipments") / F.col("shipments")))

@@ -29,7 +29,8 @@ QUERIES = {
         "lane_volume_matrix", "first_mile_tier_daily")},
     **{name: getattr(quality, name) for name in (
         "shipment_validation_report", "duplicate_shipment_report", "geo_integrity",
-        "rate_card_miss_report", "fact_fanout_audit", "weight_discrepancy_by_seller")},
+        "rate_card_miss_report", "fact_fanout_audit", "weight_discrepancy_by_seller",
+        "seller_class_mismatch_report", "rate_card_coverage_by_month")},
 }
 
 

@@ -14,7 +14,8 @@ from parcelrev.policy import DEFAULT_POLICY, RevenuePolicy
 from parcelrev.schemas import FACT_COLUMNS
 from parcelrev.session import work_dir
 from parcelrev.sources.sinks import overwrite_fact as write_fact
-from parcelrev.sources.sinks import read_fact, read_snapshot, write_snapshot
+from parcelrev.sources.sinks import (committed_versions, read_fact, read_snapshot, read_version,
+                                     write_snapshot)
 
 
 def overwrite_fact(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -86,3 +87,42 @@ def upsert_fact(target: str, inputs: RevenueInputs, late_batch: DataFrame,
         policy))
     kept = read_fact(spark, target).join(touched, "vendor_tracking_id", "left_anti")
     return write_snapshot(kept.unionByName(recomputed).select(*FACT_COLUMNS), target)
+
+
+def snapshot_delta(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows that differ between two versions of a table, counted as a multiset.
+
+    ``(change, *columns, copies)``: ``added`` rows are in ``new`` more often
+    than in ``old``, ``removed`` rows the other way round, and ``copies`` says
+    by how many. A row whose sums changed shows as one removed and one added
+    row. Rows are compared whole, NULLs equal to NULLs; the charge sums are
+    decimals, so an unchanged group recomputed in another order compares
+    equal. One aggregation over all columns of both versions, partial on the
+    map side, so many copies of one row are reduced before the shuffle.
+    """
+    cols = new.columns
+    side = "__side"
+    tagged = (old.select(*cols, F.lit(-1).alias(side))
+              .unionByName(new.select(*cols, F.lit(1).alias(side))))
+    net = tagged.groupBy(*cols).agg(F.sum(side).alias("copies")).where(F.col("copies") != 0)
+    return net.select(F.when(F.col("copies") > 0, "added").otherwise("removed").alias("change"),
+                      *cols, F.abs("copies").alias("copies"))
+
+
+def fact_delta(spark: SparkSession, target: str, older: str | None = None,
+               newer: str | None = None) -> DataFrame:
+    """Fact rows changed between two committed versions of the fact at ``target``.
+
+    By default the last two versions, as left by a rerun or a late-batch
+    merge, so the change can be audited before the new figures are used.
+    """
+    versions = committed_versions(spark, target)
+    if newer is None:
+        newer = versions[-1] if versions else None
+    if older is None:
+        earlier = [v for v in versions if newer is not None and v < newer]
+        older = earlier[-1] if earlier else None
+    if older is None or newer is None:
+        raise FileNotFoundError(f"{target} needs two committed versions to compare")
+    return snapshot_delta(read_version(spark, target, older).select(*FACT_COLUMNS),
+                          read_version(spark, target, newer).select(*FACT_COLUMNS))

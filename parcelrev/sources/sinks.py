@@ -75,6 +75,18 @@ def latest_version(spark: SparkSession, target: str) -> str | None:
     return names[-1] if names else None
 
 
+def committed_versions(spark: SparkSession, target: str) -> list[str]:
+    """Names of the committed versions of ``target``, oldest first."""
+    return [n for n in _list_names(spark, f"{target}/{COMMITS}") if n.startswith("v")]
+
+
+def read_version(spark: SparkSession, target: str, version: str, fmt: str = "parquet") -> DataFrame:
+    """One committed version of ``target``."""
+    if version not in committed_versions(spark, target):
+        raise FileNotFoundError(f"version {version} of {target} is not committed")
+    return spark.read.format(fmt).load(f"{target}/{SNAPSHOTS}/{version}")
+
+
 def read_snapshot(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:
     """The newest committed version of ``target``."""
     version = latest_version(spark, target)

@@ -94,3 +94,35 @@ def test_snapshot_versions_sort_in_write_order(spark, tmp_path):
     write_snapshot(spark.range(1), target)
     second = write_snapshot(spark.range(2), target)
     assert second.endswith(latest_version(spark, target))
+
+
+def _counter_delta(old_rows, new_rows):
+    from collections import Counter
+    old, new = Counter(old_rows), Counter(new_rows)
+    return ({("added", *k, n) for k, n in (new - old).items()}
+            | {("removed", *k, n) for k, n in (old - new).items()})
+
+
+def test_snapshot_delta_matches_counted_difference(spark):
+    from decimal import Decimal
+    schema = "seller string, day int, amount decimal(10,2)"
+    old = [("s1", 1, Decimal("5.00")), ("s1", 1, Decimal("5.00")), ("s2", None, None),
+           ("s3", 2, Decimal("1.10")), (None, 3, Decimal("0.00"))]
+    new = [("s1", 1, Decimal("5.00")), ("s2", None, None), ("s3", 2, Decimal("1.20")),
+           (None, 3, Decimal("0.00")), ("s4", 4, Decimal("7.00")), ("s4", 4, Decimal("7.00"))]
+    delta = outputs.snapshot_delta(spark.createDataFrame(old, schema), spark.createDataFrame(new, schema))
+    assert delta.columns == ["change", "seller", "day", "amount", "copies"]
+    assert {tuple(r) for r in delta.collect()} == _counter_delta(old, new)
+
+
+def test_fact_delta_of_two_versions(spark, tmp_path):
+    target = str(tmp_path / "fact")
+    small = steps.revenue_fact(spark, data_root("sf0.001"))
+    bigger = steps.revenue_fact(spark, data_root("sf0.01"))
+    with pytest.raises(FileNotFoundError):
+        overwrite_fact(small, target)
+        outputs.fact_delta(spark, target)
+    overwrite_fact(bigger, target)
+    got = set(rows_of(outputs.fact_delta(spark, target)))
+    assert got == _counter_delta(rows_of(small), rows_of(bigger))
+    assert got

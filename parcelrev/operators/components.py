@@ -41,9 +41,9 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     """``(node, component, component_size)``; the component is its smallest node name.
 
     ``edges`` holds one row per link; NULL endpoints are ignored. The edges are
-    kept hash-partitioned by their far end and the labels by node, in
-    ``partitions`` parts (default: the session's shuffle partitions), so every
-    round runs in parallel and the edge table is never shuffled again. The
+    kept hash-partitioned by their far end in ``partitions`` parts (default:
+    the session's shuffle partitions), so every round runs in parallel and the
+    edge table is never shuffled again. The
     rounds are written under ``folder`` (default: a fresh folder under the
     session's checkpoint folder).
     """
@@ -55,7 +55,9 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
 
     def stored(df: DataFrame, round_no: int) -> DataFrame:
         path = f"{folder}/round-{round_no:05d}"
-        df.repartition(partitions, "node").write.parquet(path)
+        # Hashed by node; adaptive execution sizes the parts, so a small label table
+        # is not spread over thousands of tiny files.
+        df.repartition("node").write.parquet(path)
         return spark.read.parquet(path)
 
     links = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))

@@ -14,7 +14,9 @@ version. So
 
 Streaming jobs append one committed folder per micro-batch with
 :func:`commit_batch`; a replayed micro-batch that was already committed is
-skipped, so every batch lands exactly once.
+skipped, so every batch lands exactly once. :func:`compact_batches` folds the
+batches into one compacted version from time to time, so readers do not open
+one folder per micro-batch forever.
 
 File-system calls (listing, creating the marker) go through Hadoop's
 ``FileSystem`` of the session, so the same code works on local disks, HDFS
@@ -32,6 +34,7 @@ from parcelrev.schemas import FACT_COLUMNS
 
 SNAPSHOTS = "_snapshots"
 COMMITS = "_commits"
+COMPACTED = "_compacted"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -137,9 +140,57 @@ def commit_batch(df: DataFrame, log: str, batch_id: int) -> bool:
     return True
 
 
+def _batch_id(name: str) -> int:
+    return int(name[1:13])
+
+
+def _latest_compaction(spark: SparkSession, log: str) -> str | None:
+    names = [n for n in _list_names(spark, f"{log}/{COMPACTED}/{COMMITS}") if n.startswith("c")]
+    return names[-1] if names else None
+
+
 def read_batches(spark: SparkSession, log: str, schema) -> DataFrame:
-    """All committed batches of a batch log, as one DataFrame."""
+    """All committed batches of a batch log, as one DataFrame.
+
+    When the log has been compacted, that is the newest compacted version
+    plus the batches committed after the last batch it covers.
+    """
     names = [n for n in _list_names(spark, f"{log}/{COMMITS}") if n.startswith("b")]
-    if not names:
+    folders = []
+    compacted = _latest_compaction(spark, log)
+    if compacted is not None:
+        folders.append(f"{log}/{COMPACTED}/{SNAPSHOTS}/{compacted}")
+        names = [n for n in names if _batch_id(n) > _batch_id(compacted)]
+    folders += [f"{log}/batches/{n}" for n in names]
+    if not folders:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{log}/batches/{n}" for n in names])
+    return spark.read.schema(schema).parquet(*folders)
+
+
+def compact_batches(spark: SparkSession, log: str, schema, merge) -> str | None:
+    """Fold every committed batch into one compacted version of the log.
+
+    ``merge`` maps the log's rows to fewer rows of the same schema with the
+    same associative aggregation the readers apply (for a log of plain rows,
+    pass ``lambda df: df``). The newest compacted version and the batches
+    committed after it are merged and committed as a new compacted version,
+    named after the last batch it covers; readers switch to it at once and
+    skip the batches it covers, so reading stays proportional to the data
+    rather than to the number of micro-batches. A stopped compaction leaves an
+    uncommitted folder that readers ignore. Returns the version, or None when
+    there is nothing new to fold in.
+    """
+    names = [n for n in _list_names(spark, f"{log}/{COMMITS}") if n.startswith("b")]
+    compacted = _latest_compaction(spark, log)
+    if compacted is not None:
+        names = [n for n in names if _batch_id(n) > _batch_id(compacted)]
+    if not names:
+        return None
+    version = f"c{_batch_id(names[-1]):012d}_{uuid.uuid4().hex[:12]}"
+    folders = [f"{log}/batches/{n}" for n in names]
+    if compacted is not None:
+        folders.append(f"{log}/{COMPACTED}/{SNAPSHOTS}/{compacted}")
+    merged = merge(spark.read.schema(schema).parquet(*folders)).select(*[f.name for f in schema.fields])
+    merged.write.mode("errorifexists").parquet(f"{log}/{COMPACTED}/{SNAPSHOTS}/{version}")
+    _create_marker(spark, f"{log}/{COMPACTED}/{COMMITS}/{version}")
+    return version

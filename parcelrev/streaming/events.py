@@ -12,7 +12,9 @@ Aggregating jobs keep their durable state as a batch log
 (:func:`parcelrev.sources.sinks.commit_batch`): each micro-batch appends
 partial aggregates once, and readers merge them with the same associative
 aggregation. Late events thus update windows emitted long ago, and a restart
-replays uncommitted micro-batches without double counting.
+replays uncommitted micro-batches without double counting. The ``compact_*``
+functions fold a log's batches into one compacted version, to be run now and
+then beside the stream so reads stay proportional to the data.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parcelrev.sources.sinks import commit_batch, read_batches
+from parcelrev.sources.sinks import commit_batch, compact_batches, read_batches
 from parcelrev.streaming.feeds import event_feed, run_available
 
 EVENT_COLUMNS = ("event_id", "vendor_tracking_id", "event_status", "hub_id", "event_at",
@@ -72,14 +74,23 @@ def hub_hourly_partial(batch: DataFrame) -> DataFrame:
                  F.count(F.when(delivered, F.lit(1))).alias("delivered_events")))
 
 
-def read_hub_hourly(spark: SparkSession, log: str) -> DataFrame:
-    """Current counts per hub and hour: the merged partial counts of all batches."""
-    return (read_batches(spark, log, HUB_HOURLY_SCHEMA)
-            .groupBy("hub_id", "window_start")
+def merge_hub_hourly(partials: DataFrame) -> DataFrame:
+    """Sum partial counts per hub and hour; the result has the partials' own schema."""
+    return (partials.groupBy("hub_id", "window_start")
             .agg(F.sum("events").cast("bigint").alias("events"),
                  F.sum("delivered_events").cast("bigint").alias("delivered_events")))
 
 
+def read_hub_hourly(spark: SparkSession, log: str) -> DataFrame:
+    """Current counts per hub and hour: the merged partial counts of all batches."""
+    return merge_hub_hourly(read_batches(spark, log, HUB_HOURLY_SCHEMA))
+
+
+def compact_hub_hourly(spark: SparkSession, log: str) -> str | None:
+    """Fold the hourly-count log's batches into one compacted version."""
+    return compact_batches(spark, log, HUB_HOURLY_SCHEMA, merge_hub_hourly)
+
+
 def run_hub_hourly_counts(spark: SparkSession, feed: str, log: str, checkpoint: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     events = deduplicate_events(event_feed(spark, feed, max_files_per_trigger))
@@ -154,11 +165,15 @@ def status_partial(batch: DataFrame) -> DataFrame:
         F.max(_latest_event()).alias("latest"), F.count(F.lit(1)).alias("events"))
 
 
+def merge_status_partials(partials: DataFrame) -> DataFrame:
+    """One partial per shipment: its newest event and event count, in the partials' schema."""
+    return partials.groupBy("vendor_tracking_id").agg(
+        F.max("latest").alias("latest"), F.sum("events").cast("bigint").alias("events"))
+
+
 def current_status_from(partials: DataFrame) -> DataFrame:
     """Merge per-batch partials into one current-status row per shipment."""
-    merged = partials.groupBy("vendor_tracking_id").agg(
-        F.max("latest").alias("latest"), F.sum("events").cast("bigint").alias("events"))
-    return merged.select(
+    return merge_status_partials(partials).select(
         "vendor_tracking_id", F.col("latest.event_status").alias("current_status"),
         F.col("latest.event_at").alias("status_at"), F.col("latest.hub_id").alias("hub_id"), "events")
 
@@ -167,6 +182,11 @@ def read_current_status(spark: SparkSession, log: str) -> DataFrame:
     return current_status_from(read_batches(spark, log, STATUS_SCHEMA))
 
 
+def compact_current_status(spark: SparkSession, log: str) -> str | None:
+    """Fold the status log's batches into one compacted version."""
+    return compact_batches(spark, log, STATUS_SCHEMA, merge_status_partials)
+
+
 def run_current_status(spark: SparkSession, feed: str, log: str, checkpoint: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     events = deduplicate_events(event_feed(spark, feed, max_files_per_trigger))

@@ -94,3 +94,28 @@ def test_replayed_batch_is_not_counted_twice(spark, tmp_path):
     commit_batch(part, log, 0)
     once = EV.read_hub_hourly(spark, log)
     assert once.agg(F.sum("events")).first()[0] == events.count()
+
+
+@pytest.mark.parametrize("name", ["hub_hourly_event_counts_stream", "shipment_current_status"])
+def test_compaction_between_runs_keeps_results(spark, event_feed, tmp_path, name):
+    root, base, feed, parts = event_feed
+    for f in os.listdir(feed):
+        os.unlink(os.path.join(feed, f))
+    ck, log = str(tmp_path / "ck"), str(tmp_path / "log")
+    run, compact = {
+        "hub_hourly_event_counts_stream": (EV.run_hub_hourly_counts, EV.compact_hub_hourly),
+        "shipment_current_status": (EV.run_current_status, EV.compact_current_status),
+    }[name]
+    versions = []
+    for i, staging in enumerate(parts):
+        _land(staging, feed, "shipment_events", i)
+        result = run(spark, feed, log, ck)
+        # Compact after every run but the last, so the final read mixes a compacted
+        # version with batches committed after it.
+        if i < len(parts) - 1:
+            versions.append(compact(spark, log))
+    assert all(versions) and versions == sorted(versions)
+    assert compact(spark, log) is not None and compact(spark, log) is None
+    cols, expected = duck(root, ORACLE_SQL[name])
+    assert result.columns == cols
+    assert_same_multiset(rows_of(result), expected)

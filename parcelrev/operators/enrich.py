@@ -33,6 +33,46 @@ def attach_air_flag(df: DataFrame, shipment_routes: DataFrame,
     return df.join(air_flag_rows(shipment_routes, policy), "vendor_tracking_id", "left")
 
 
+def hot_tracking_ids(df: DataFrame, rows_per_task: int = 2_000_000) -> DataFrame:
+    """``(vendor_tracking_id, _salts)`` for ids with more than ``rows_per_task`` rows in ``df``.
+
+    One partial-then-final count by tracking id. Each listed id holds more than
+    ``rows_per_task`` rows, so the list has at most (rows / ``rows_per_task``)
+    entries, which bounds its broadcast. ``_salts`` is
+    ``ceil(rows / rows_per_task)``, the number of tasks its rows are spread over.
+    """
+    counts = df.groupBy("vendor_tracking_id").agg(F.count(F.lit(1)).alias("_rows"))
+    return F.broadcast(counts.where(F.col("_rows") > rows_per_task).select(
+        "vendor_tracking_id", F.ceil(F.col("_rows") / rows_per_task).cast("int").alias("_salts")))
+
+
+def attach_weight_and_air_salted(df: DataFrame, hot: DataFrame, weight_profiles: DataFrame,
+                                 shipment_routes: DataFrame,
+                                 policy: RevenuePolicy = DEFAULT_POLICY) -> DataFrame:
+    """:func:`attach_weight` and :func:`attach_air_flag` for the rows of hot tracking ids.
+
+    ``hot`` comes from :func:`hot_tracking_ids` and lists every id of ``df``.
+    Each row goes to one of its id's ``_salts`` parts by a deterministic hash of
+    the row (a retried task routes rows the same way), and the id's profile and
+    route rows are repeated once per part, so the join on (id, part) gives
+    exactly the rows of the plain join while no task holds more than about
+    ``rows_per_task`` rows of one id.
+    """
+    key = ["vendor_tracking_id", "_salt"]
+    rows = df.join(hot, "vendor_tracking_id").withColumn(
+        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_salts")).cast("int"))
+
+    def per_part(side: DataFrame) -> DataFrame:
+        return (side.join(hot, "vendor_tracking_id")
+                .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+                .drop("_salts"))
+
+    weights = per_part(profiled_weight_rows(weight_profiles))
+    routes = per_part(air_flag_rows(shipment_routes, policy))
+    return (rows.join(weights, key, "left").join(routes, key, "left")
+            .drop("_salt", "_salts"))
+
+
 def _lookup_pincode(side: str):
     """Pincode to look up: reverse pickups swap the pickup and delivery addresses."""
     rvp = F.col("shipment_type") == "rvp"
@@ -85,16 +125,23 @@ def with_shipment_attributes(df: DataFrame, policy: RevenuePolicy = DEFAULT_POLI
     })
 
 
+def rate_card_dimension(rate_card: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+    """``rate_card`` prepared for matching: broadcast when a bounded count proves it small."""
+    return bounded_broadcast(rate_card, max_broadcast_rows)
+
+
 def match_rate_card(df: DataFrame, rate_card: DataFrame, policy: RevenuePolicy = DEFAULT_POLICY,
-                    max_broadcast_rows: int = 1_000_000) -> DataFrame:
+                    max_broadcast_rows: int | None = 1_000_000) -> DataFrame:
     """Match each enriched shipment to every card row of its zone, month and slab.
 
     SLA is deliberately not a key: a cell with several SLA bands yields one row
     per band, and each pricing rule decides per row whether its band applies.
-    A miss keeps the shipment with all card columns NULL.
+    A miss keeps the shipment with all card columns NULL. Pass
+    ``max_broadcast_rows=None`` when the card already went through
+    :func:`rate_card_dimension`.
     """
     priced = df.withColumn("pricing_zone", A.pricing_zone(policy))
-    card = bounded_broadcast(rate_card, max_broadcast_rows)
+    card = rate_card if max_broadcast_rows is None else rate_card_dimension(rate_card, max_broadcast_rows)
     cond = [
         priced["pricing_zone"] == card["lzn"],
         priced["actual_month"] == card["rate_card_month"],

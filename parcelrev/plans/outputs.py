@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelrev.operators import enrich as E
-from parcelrev.operators.fact import priced_with_keys, rollup_fact
 from parcelrev.operators.shipments import eligible_shipments
 from parcelrev.plans import steps
-from parcelrev.plans.revenue import RevenueInputs, enriched_shipments
+from parcelrev.plans.revenue import RevenueInputs, fact_from_parts, matched_parts
 from parcelrev.policy import DEFAULT_POLICY, RevenuePolicy
 from parcelrev.schemas import FACT_COLUMNS
 from parcelrev.session import work_dir
@@ -82,9 +80,7 @@ def upsert_fact(target: str, inputs: RevenueInputs, late_batch: DataFrame,
     """
     spark = late_batch.sparkSession
     touched = touched_tracking_ids(inputs, late_batch, policy)
-    recomputed = rollup_fact(priced_with_keys(
-        E.match_rate_card(enriched_shipments(inputs, policy, only_ids=touched), inputs.rate_card, policy),
-        policy))
+    recomputed = fact_from_parts(*matched_parts(inputs, policy, only_ids=touched), policy)
     kept = read_fact(spark, target).join(touched, "vendor_tracking_id", "left_anti")
     return write_snapshot(kept.unionByName(recomputed).select(*FACT_COLUMNS), target)
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from parcelrev.operators import enrich as E
 from parcelrev.operators import shipments as S
 from parcelrev.plans import steps
-from parcelrev.plans.revenue import load_inputs, priced_rows
-from parcelrev.operators.fact import rollup_fact
+from parcelrev.plans.revenue import fact_from_parts, load_inputs, matched_parts, revenue_fact
+from parcelrev.operators.fact import priced_with_keys
 from parcelrev.policy import DEFAULT_POLICY, PRICING_ZONES, RevenuePolicy
 from parcelrev.schemas import CHARGE_COLUMNS, RATE_COLUMNS, REPORT_SUM, SHIPMENTS
 from parcelrev.sources.sinks import write_snapshot
@@ -144,7 +144,7 @@ def rate_card_miss_report(spark: SparkSession, root: str) -> DataFrame:
 def fact_fanout_audit(spark: SparkSession, root: str) -> DataFrame:
     """Tracking ids with more than one fact row, with the sources of the split."""
     inputs = load_inputs(spark, root)
-    fact = rollup_fact(priced_rows(inputs))
+    fact = revenue_fact(inputs)
     split = (fact.groupBy("vendor_tracking_id").agg(
         F.count(F.lit(1)).alias("fact_rows"),
         F.countDistinct("first_mile_revenue_flag").alias("flags"),
@@ -166,8 +166,9 @@ def _totals_by_charge(df: DataFrame, alias: str) -> DataFrame:
 
 def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Per charge: total over the priced rows against total over the fact."""
-    priced = priced_rows(load_inputs(spark, root))
-    fact = rollup_fact(priced)
+    normal, heavy = matched_parts(load_inputs(spark, root))
+    priced = priced_with_keys(normal).unionByName(priced_with_keys(heavy))
+    fact = fact_from_parts(normal, heavy)
     both = _totals_by_charge(priced, "priced_total").join(
         _totals_by_charge(fact, "fact_total"), "charge")
     return both.select("charge", "priced_total", "fact_total",

@@ -7,7 +7,9 @@ rows up into the 36-column fact.
 Shuffle layout, chosen so the big data moves as little as possible:
 
 1. eligible shipments join the seller-day volume (shuffle on seller and day,
-   or broadcast when adaptive execution finds the volume small);
+   or broadcast when adaptive execution finds the volume small); tracking ids
+   with more rows than one task should hold are counted and set aside on a
+   salted side path with its own rollup;
 2. weight profiles and routes join on the tracking id; both joins share one
    hash partitioning on the tracking id;
 3. geography and the rate card are size-checked broadcasts that keep it;
@@ -50,40 +52,82 @@ def load_inputs(spark: SparkSession, root: str) -> RevenueInputs:
     )
 
 
-def enriched_shipments(inputs: RevenueInputs, policy: RevenuePolicy = DEFAULT_POLICY,
-                       with_volume: bool = True, rows_per_task: int = 2_000_000,
-                       only_ids: DataFrame | None = None) -> DataFrame:
-    """Eligible shipments with volume, weight, air flag, geography and attributes.
+def enriched_parts(inputs: RevenueInputs, policy: RevenuePolicy = DEFAULT_POLICY,
+                   with_volume: bool = True, rows_per_task: int = 2_000_000,
+                   only_ids: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Eligible shipments with volume, weight, air flag, geography and attributes, in two parts.
 
-    ``only_ids`` (a DataFrame with ``vendor_tracking_id``) restricts the priced
-    shipments to those ids; seller-day volumes still count the whole raw table.
+    The first part holds the tracking ids with at most ``rows_per_task`` rows,
+    hash-partitioned once by tracking id; the second holds the hot ids (a large
+    group of copies of one shipment), salted over several tasks. Together they
+    are every eligible row exactly once. ``only_ids`` (a DataFrame with
+    ``vendor_tracking_id``) restricts the priced shipments to those ids;
+    seller-day volumes still count the whole raw table.
     """
     df = eligible_shipments(inputs.shipments, policy)
     if only_ids is not None:
         df = df.join(only_ids.select("vendor_tracking_id").distinct(), "vendor_tracking_id", "left_semi")
+    hot = E.hot_tracking_ids(df, rows_per_task)
     if with_volume:
         df = E.attach_seller_volume(df, E.seller_day_stats(inputs.shipments, policy), rows_per_task)
     # One hash partitioning on the tracking id serves the weight and route joins and
     # the final rollup; it is the shuffle those joins would need anyway at scale.
-    df = df.repartition("vendor_tracking_id")
-    df = E.attach_weight(df, inputs.weight_profiles)
-    df = E.attach_air_flag(df, inputs.shipment_routes, policy)
+    normal = df.join(hot, "vendor_tracking_id", "left_anti").repartition("vendor_tracking_id")
+    normal = E.attach_weight(normal, inputs.weight_profiles)
+    normal = E.attach_air_flag(normal, inputs.shipment_routes, policy)
+    heavy = E.attach_weight_and_air_salted(df, hot, inputs.weight_profiles, inputs.shipment_routes, policy)
     geo = E.geo_dimension(inputs.geo)
-    df = E.attach_destination_geo(df, geo, max_broadcast_rows=None)
-    df = E.attach_source_geo(df, geo, max_broadcast_rows=None)
-    return E.with_shipment_attributes(df, policy)
+
+    def located(part: DataFrame) -> DataFrame:
+        part = E.attach_destination_geo(part, geo, max_broadcast_rows=None)
+        part = E.attach_source_geo(part, geo, max_broadcast_rows=None)
+        return E.with_shipment_attributes(part, policy)
+
+    return located(normal), located(heavy.select(*normal.columns))
+
+
+def enriched_shipments(inputs: RevenueInputs, policy: RevenuePolicy = DEFAULT_POLICY,
+                       with_volume: bool = True, rows_per_task: int = 2_000_000,
+                       only_ids: DataFrame | None = None) -> DataFrame:
+    """Every eligible shipment row, enriched; the union of :func:`enriched_parts`."""
+    normal, heavy = enriched_parts(inputs, policy, with_volume, rows_per_task, only_ids)
+    return normal.unionByName(heavy)
+
+
+def matched_parts(inputs: RevenueInputs, policy: RevenuePolicy = DEFAULT_POLICY,
+                  rows_per_task: int = 2_000_000, only_ids: DataFrame | None = None):
+    """Both parts of :func:`enriched_parts` matched to the rate card (checked for size once)."""
+    card = E.rate_card_dimension(inputs.rate_card)
+    return tuple(E.match_rate_card(part, card, policy, max_broadcast_rows=None)
+                 for part in enriched_parts(inputs, policy, rows_per_task=rows_per_task,
+                                            only_ids=only_ids))
 
 
 def matched_rows(inputs: RevenueInputs, policy: RevenuePolicy = DEFAULT_POLICY) -> DataFrame:
     """Enriched shipments matched to every rate-card row of their zone, month and slab."""
-    return E.match_rate_card(enriched_shipments(inputs, policy), inputs.rate_card, policy)
+    normal, heavy = matched_parts(inputs, policy)
+    return normal.unionByName(heavy)
 
 
 def priced_rows(inputs: RevenueInputs, policy: RevenuePolicy = DEFAULT_POLICY) -> DataFrame:
     """Matched rows with the thirteen charges, the tier label and the fact keys."""
-    return priced_with_keys(matched_rows(inputs, policy), policy)
+    normal, heavy = matched_parts(inputs, policy)
+    return priced_with_keys(normal, policy).unionByName(priced_with_keys(heavy, policy))
+
+
+def fact_from_parts(normal: DataFrame, heavy: DataFrame, policy: RevenuePolicy = DEFAULT_POLICY) -> DataFrame:
+    """Roll up each matched part on its own and union the two facts.
+
+    The tracking id is a fact key, so the two parts never share a group and
+    the union is the rollup of all rows. The normal part's rollup reuses its
+    tracking-id partitioning; the hot part's is partially aggregated in its
+    salted tasks before it shuffles on the fact keys.
+    """
+    return rollup_fact(priced_with_keys(normal, policy)).unionByName(
+        rollup_fact(priced_with_keys(heavy, policy)))
 
 
-def revenue_fact(inputs: RevenueInputs, policy: RevenuePolicy = DEFAULT_POLICY) -> DataFrame:
+def revenue_fact(inputs: RevenueInputs, policy: RevenuePolicy = DEFAULT_POLICY,
+                 rows_per_task: int = 2_000_000) -> DataFrame:
     """The 36-column revenue fact over the whole input."""
-    return rollup_fact(priced_rows(inputs, policy))
+    return fact_from_parts(*matched_parts(inputs, policy, rows_per_task), policy)

@@ -15,8 +15,9 @@ from parcelrev.functions import attributes as A
 from parcelrev.functions import keys as K
 from parcelrev.operators import enrich as E
 from parcelrev.operators import shipments as S
-from parcelrev.operators.fact import rollup_fact, rto_revenue_total_term, vas_revenue_term
+from parcelrev.operators.fact import rto_revenue_total_term, vas_revenue_term
 from parcelrev.plans.revenue import enriched_shipments, load_inputs, priced_rows
+from parcelrev.plans.revenue import revenue_fact as fact_of_inputs
 from parcelrev.schemas import CHARGE_SUM, FACT_KEYS
 from parcelrev.sources.tables import read_input, revenue_shipments
 
@@ -212,12 +213,12 @@ def rto_revenue_total(spark: SparkSession, root: str) -> DataFrame:
 
 def rollup(spark: SparkSession, root: str) -> DataFrame:
     """Priced rows grouped by the 21 fact keys with the charges summed."""
-    return rollup_fact(priced(spark, root))
+    return fact_of_inputs(load_inputs(spark, root))
 
 
 def revenue_fact(spark: SparkSession, root: str) -> DataFrame:
     """The 36-column revenue fact over the whole input."""
-    return rollup_fact(priced(spark, root))
+    return fact_of_inputs(load_inputs(spark, root))
 
 
 def _timestamps(spark: SparkSession, root: str) -> DataFrame:

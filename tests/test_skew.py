@@ -1,4 +1,4 @@
-"""Hot seller-days are salted across tasks without changing any result."""
+"""Hot seller-days and hot tracking ids are salted across tasks without changing any result."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +7,8 @@ from compare import assert_same_multiset, data_root, rows_of
 from parcelrev.operators import enrich as E
 from parcelrev.operators.fact import priced_with_keys, rollup_fact
 from parcelrev.operators.shipments import eligible_shipments
-from parcelrev.plans.revenue import enriched_shipments, load_inputs, priced_rows
+from parcelrev.plans.revenue import (enriched_parts, enriched_shipments, load_inputs, priced_rows,
+                                     revenue_fact)
 from parcelrev.sources.tables import revenue_shipments
 
 
@@ -35,3 +36,20 @@ def test_volume_stats_agree_with_seller_daily_volume(spark):
     stats = (E.seller_day_stats(raw).where(F.col("no_of_daily_first_mile_shipments").isNotNull())
              .select("seller_id", "received_at_origin_facility_date", "no_of_daily_first_mile_shipments"))
     assert_same_multiset(rows_of(stats), rows_of(E.seller_daily_volume(raw)))
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_hot_tracking_ids_take_the_salted_path_with_the_same_fact(spark, sf):
+    inputs = load_inputs(spark, data_root(sf))
+    eligible = eligible_shipments(inputs.shipments)
+    repeated = eligible.groupBy("vendor_tracking_id").count().where(F.col("count") > 1).count()
+    assert repeated > 0
+    hot = E.hot_tracking_ids(eligible, rows_per_task=1)
+    assert hot.count() == repeated
+    assert hot.agg(F.min("_salts")).first()[0] >= 2
+    normal, heavy = enriched_parts(inputs, rows_per_task=1)
+    plain_normal, plain_heavy = enriched_parts(inputs)
+    assert plain_heavy.count() == 0
+    assert heavy.count() > 0
+    assert_same_multiset(rows_of(normal.unionByName(heavy)), rows_of(plain_normal))
+    assert_same_multiset(rows_of(revenue_fact(inputs, rows_per_task=1)), rows_of(revenue_fact(inputs)))

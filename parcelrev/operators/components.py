@@ -43,9 +43,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     ``edges`` holds one row per link; NULL endpoints are ignored. The edges are
     kept hash-partitioned by their far end in ``partitions`` parts (default:
     the session's shuffle partitions), so every round runs in parallel and the
-    edge table is never shuffled again. The
-    rounds are written under ``folder`` (default: a fresh folder under the
-    session's checkpoint folder).
+    edge table is never shuffled again. The rounds are written under
+    ``folder`` (default: a fresh folder under the session's checkpoint folder).
     """
     spark = edges.sparkSession
     if partitions is None:

@@ -22,6 +22,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parcelrev.operators import enrich as E
 from parcelrev.operators.fact import priced_with_keys, rollup_fact
@@ -64,7 +65,10 @@ def enriched_parts(inputs: RevenueInputs, policy: RevenuePolicy = DEFAULT_POLICY
     ``vendor_tracking_id``) restricts the priced shipments to those ids;
     seller-day volumes still count the whole raw table.
     """
-    df = eligible_shipments(inputs.shipments, policy)
+    # A number per row, taken straight off the scan (before any shuffle, so a retried
+    # task numbers its split the same way). The salted joins hash whole rows; with
+    # it, exact copies of one shipment spread over the salts instead of sharing one.
+    df = eligible_shipments(inputs.shipments, policy).withColumn("_row", F.monotonically_increasing_id())
     if only_ids is not None:
         df = df.join(only_ids.select("vendor_tracking_id").distinct(), "vendor_tracking_id", "left_semi")
     hot = E.hot_tracking_ids(df, rows_per_task)
@@ -83,7 +87,7 @@ def enriched_parts(inputs: RevenueInputs, policy: RevenuePolicy = DEFAULT_POLICY
         part = E.attach_source_geo(part, geo, max_broadcast_rows=None)
         return E.with_shipment_attributes(part, policy)
 
-    return located(normal), located(heavy.select(*normal.columns))
+    return located(normal.drop("_row")), located(heavy.select(*normal.columns).drop("_row"))
 
 
 def enriched_shipments(inputs: RevenueInputs, policy: RevenuePolicy = DEFAULT_POLICY,

@@ -53,3 +53,16 @@ def test_hot_tracking_ids_take_the_salted_path_with_the_same_fact(spark, sf):
     assert heavy.count() > 0
     assert_same_multiset(rows_of(normal.unionByName(heavy)), rows_of(plain_normal))
     assert_same_multiset(rows_of(revenue_fact(inputs, rows_per_task=1)), rows_of(revenue_fact(inputs)))
+
+
+def test_exact_copies_of_one_shipment_are_priced_once_each(spark):
+    from parcelrev.plans.revenue import RevenueInputs
+    inputs = load_inputs(spark, data_root("sf0.01"))
+    # Made-up skew for the test: one own-network shipment row copied 300 more times.
+    one = eligible_shipments(inputs.shipments).where(F.col("shipment_carrier") == "FSD").limit(1)
+    copies = one.crossJoin(spark.range(300).select()).select(*inputs.shipments.columns)
+    skewed = RevenueInputs(inputs.shipments.unionByName(copies), inputs.weight_profiles,
+                           inputs.shipment_routes, inputs.geo, inputs.rate_card)
+    normal, heavy = enriched_parts(skewed, rows_per_task=40)
+    assert heavy.count() == 301
+    assert_same_multiset(rows_of(revenue_fact(skewed, rows_per_task=40)), rows_of(revenue_fact(skewed)))

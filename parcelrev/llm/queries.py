@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelrev.llm import benchmark_overlap as overlap
-from parcelrev.llm import secret_scan, sharding
+from parcelrev.llm import language_id, packing, secret_scan, sharding
 from parcelrev.llm.storage import read_table
 
 
@@ -44,3 +44,17 @@ def benchmark_in_documents(spark: SparkSession, root: str) -> DataFrame:
                         F.size("overlap.items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("overlap.items", ","), 256).alias("items_sha256"),
                         (F.col("overlap.n_hit") > 0).alias("contaminated"), "overlap.matches")
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learnt from four fifths of the labelled ones."""
+    docs = read_table(spark, root, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
+    model = language_id.train(docs.where(~held_out))
+    return (docs.select("doc_id", held_out.alias("held_out"), language_id.language_of(F.col("text"), model).alias("_l"))
+            .select("doc_id", "held_out", F.col("_l.lang").alias("lang_pred"), "_l.score", "_l.ambiguous"))
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents as pieces of training sequences of 2,048 tokens."""
+    return packing.pack_documents(read_table(spark, root, "documents").select("doc_id", "text"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelrev.llm import benchmark_overlap as overlap
-from parcelrev.llm import language_id, packing, secret_scan, sharding
+from parcelrev.llm import jaccard_join, language_id, packing, secret_scan, sharding
 from parcelrev.llm.storage import read_table
 
 
@@ -58,3 +58,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents as pieces of training sequences of 2,048 tokens."""
     return packing.pack_documents(read_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's component of near duplicates, at a shingle similarity of 0.75 or more."""
+    return jaccard_join.similar_documents(read_table(spark, root, "documents"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelrev.llm import benchmark_overlap as overlap
-from parcelrev.llm import jaccard_join, language_id, packing, secret_scan, sharding
+from parcelrev.llm import jaccard_join, language_id, packing, secret_scan, sharding, vector_search
 from parcelrev.llm.storage import read_table
 
 
@@ -63,3 +63,8 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's component of near duplicates, at a shingle similarity of 0.75 or more."""
     return jaccard_join.similar_documents(read_table(spark, root, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one, searched among all rows."""
+    return vector_search.nearest_neighbours(read_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)

@@ -34,8 +34,8 @@ from parcelrev.llm.storage import stored
 from parcelrev.operators.components import connected_components
 from parcelrev.operators.dimensions import bounded_broadcast
 
-BUCKET_BITS = 22
-CHUNKS = 64
+BUCKET_BITS = 24
+CHUNKS = 256
 TASKS_PER_SUM = 500
 SHINGLES_PER_TASK = 4_000_000
 
@@ -44,30 +44,40 @@ def _bucket(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
 
-def shingle_frequencies(docs: DataFrame, text: str) -> np.ndarray:
+def _with_sets(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[np.ndarray]]]:
+    """The rows in small parts, each with the shingle sets of its texts."""
+    for batch in batches:
+        for at in range(0, len(batch), 1000):
+            part = batch.iloc[at:at + 1000]
+            yield part, [shingle_set(text) for text in part["text"]]
+
+
+def shingle_frequencies(docs: DataFrame) -> np.ndarray:
     """How common the shingles of each hash bucket are over all texts, on a log scale from 0 to 255."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(1 << BUCKET_BITS, np.uint32)
-        for batch in batches:
-            for value in batch["text"]:
-                np.add.at(total, _bucket(shingle_set(value)), 1)
+        for _, sets in _with_sets(batches):
+            for shingles in sets:
+                np.add.at(total, _bucket(shingles), 1)
         if total.any():
-            yield pd.DataFrame({"chunk": range(CHUNKS), "counts": [c.tobytes() for c in np.split(total, CHUNKS)]})
+            # Only the order of the shingles depends on the counts, so a byte is enough for each.
+            parts = np.split(np.minimum(total, 255).astype(np.uint8), CHUNKS)
+            yield pd.DataFrame({"chunk": range(CHUNKS), "counts": [part.tobytes() for part in parts]})
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
-        total = np.zeros((1 << BUCKET_BITS) // CHUNKS, np.uint64)
+        total = np.zeros((1 << BUCKET_BITS) // CHUNKS, np.uint32)
         for counts in rows["counts"]:
-            total += np.frombuffer(counts, np.uint64 if len(counts) == 8 * len(total) else np.uint32)
+            total += np.frombuffer(counts, np.uint8 if len(counts) == len(total) else np.uint32)
         return pd.DataFrame({"task": 0, "chunk": rows["chunk"].iloc[:1], "counts": [total.tobytes()]})
 
     kind = "task long, chunk int, counts binary"
-    parts = (docs.select(F.col(text).alias("text")).mapInPandas(count, "chunk int, counts binary")
+    parts = (docs.select("text").mapInPandas(count, "chunk int, counts binary")
              .select(F.floor(F.spark_partition_id() / TASKS_PER_SUM).alias("task"), "chunk", "counts"))
     sums = parts.groupBy("task", "chunk").applyInPandas(add, kind).groupBy("chunk").applyInPandas(add, kind)
-    total = np.zeros((CHUNKS, (1 << BUCKET_BITS) // CHUNKS))
-    for row in sums.collect():
-        total[row.chunk] = np.frombuffer(row.counts, np.uint64)
-    return np.minimum(8 * np.log2(1 + total.ravel()), 255).astype(np.uint8)
+    rank = np.zeros((CHUNKS, (1 << BUCKET_BITS) // CHUNKS), np.uint8)
+    for row in sums.toLocalIterator():
+        rank[row.chunk] = 8 * np.log2(1 + np.frombuffer(row.counts, np.uint32).astype(np.float32))
+    return rank.ravel()
 
 
 def prefix(shingles: np.ndarray, rank: np.ndarray, order: int, percent: int) -> np.ndarray:
@@ -77,6 +87,24 @@ def prefix(shingles: np.ndarray, rank: np.ndarray, order: int, percent: int) ->
     return shingles[np.lexsort((mixed(shingles, order), rank[_bucket(shingles)]))[:keep]] if size else shingles
 
 
+def _prefixes(texts: DataFrame, order: int, percent: int) -> DataFrame:
+    """``(node, cluster, n, prefix)`` of ``(node, cluster, text)`` under another order."""
+    rank = shingle_frequencies(texts)
+
+    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch, sets in _with_sets(batches):
+            yield pd.DataFrame({"node": batch["node"], "cluster": batch["cluster"], "n": [len(s) for s in sets],
+                                "prefix": [prefix(s, rank, order, percent).view(np.int64) for s in sets]})
+
+    return texts.mapInPandas(describe, "node long, cluster long, n long, prefix array<long>")
+
+
+def _whole_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch, sets in _with_sets(batches):
+        yield pd.DataFrame({"node": batch["node"], "cluster": batch["cluster"], "n": [len(s) for s in sets],
+                            "shingles": [s.view(np.int64) for s in sets]})
+
+
 def _clusters(prefixes: DataFrame, percent: int) -> DataFrame:
     """``(node, cluster)`` of the nodes that share a prefix shingle within their old ``cluster``.
 
@@ -84,10 +112,11 @@ def _clusters(prefixes: DataFrame, percent: int) -> DataFrame:
     common shingle in the smaller set must suffice for that with a partner at least as
     large, so a group where no member has enough left holds no link.
     """
-    postings = prefixes.select("node", "cluster", "n", F.posexplode("prefix").alias("at", "shingle"))
-    group = Window.partitionBy("shingle", "cluster")
     enough = (100 + percent) * (F.col("n") - F.col("at")) >= 2 * percent * F.col("n")
-    edges = (postings.select("node", F.min("node").over(group).alias("hub"), F.max(enough).over(group).alias("possible"))
+    postings = (prefixes.select("node", "cluster", "n", F.posexplode("prefix").alias("at", "shingle"))
+                .select("node", F.xxhash64("shingle", "cluster").alias("group"), enough.alias("enough")))
+    group = Window.partitionBy("group")
+    edges = (postings.select("node", F.min("node").over(group).alias("hub"), F.max("enough").over(group).alias("possible"))
              .where("possible and node != hub").select("node", "hub").distinct())
     return connected_components(edges, "node", "hub").select("node", F.col("component").alias("cluster"))
 
@@ -151,13 +180,11 @@ def similar_documents(docs: DataFrame, percent: int = 75, orders: int = 2, key:
     run. A null, empty or blank text has none and links with nothing. Repeated rows are copies
     of each other, and a row with a null key gets the smallest key of its component, if any.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(key, text).alias("print"))
-    rank = shingle_frequencies(docs, "text")
+    rank = shingle_frequencies(docs)
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sets = [shingle_set(t) for t in batch["text"]]
+        for batch, sets in _with_sets(batches):
             yield pd.DataFrame({
                 "key": batch["key"], "print": batch["print"], "n": [len(s) for s in sets],
                 "signature": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
@@ -171,26 +198,17 @@ def similar_documents(docs: DataFrame, percent: int = 75, orders: int = 2, key:
     alone = rows.join(bounded_broadcast(first.select("node")), "node", "left_semi")
     clusters = _clusters(alone.select("node", F.lit(0).cast("long").alias("cluster"), "n", "prefix"), percent)
 
-    # Whole sets are built again from the texts, for the clustered ones only.
-    wanted = rows.select("node", "key", "print").join(bounded_broadcast(clusters), "node")
+    def clustered() -> DataFrame:
+        """``(node, cluster, text)`` of the clustered nodes; a repeated row may repeat its node."""
+        wanted = rows.select("node", "key", "print").join(bounded_broadcast(clusters), "node").alias("w")
+        same = docs["key"].eqNullSafe(F.col("w.key")) & (docs["print"] == F.col("w.print"))
+        return docs.join(bounded_broadcast(wanted), same).select("node", "cluster", "text")
 
-    def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sets = [shingle_set(t) for t in batch["text"]]
-            yield pd.DataFrame({
-                "node": batch["node"], "cluster": batch["cluster"], "n": [len(s) for s in sets],
-                "shingles": [s.view(np.int64) for s in sets],
-                "prefixes": [[prefix(s, rank, k, percent).view(np.int64) for k in range(2, orders + 1)] for s in sets]})
-
-    same = docs["key"].eqNullSafe(F.col("w.key")) & (docs["print"] == F.col("w.print"))
-    sets = stored(docs.join(bounded_broadcast(wanted.alias("w")), same).select("node", "cluster", "text")
-                  .dropDuplicates(["node"])
-                  .mapInPandas(whole, "node long, cluster long, n long, shingles array<long>, prefixes array<array<long>>"),
-                  "clustered-sets")
     for order in range(2, orders + 1):
-        clusters = _clusters(sets.drop("cluster").join(clusters, "node")
-                             .select("node", "cluster", "n", F.col("prefixes")[order - 2].alias("prefix")), percent)
-    links = stored(_verified(sets.select("node", "n", "shingles").join(clusters, "node"), percent), "links")
+        # Shingles are counted anew among the texts still in question, which tells common ones apart better.
+        clusters = _clusters(stored(_prefixes(clustered(), order, percent), "prefixes"), percent)
+    sets = stored(clustered().mapInPandas(_whole_sets, "node long, cluster long, n long, shingles array<long>"), "sets")
+    links = stored(_verified(sets, percent), "links")
     linked = connected_components(links, "a", "b").select("node", "component")
 
     group = F.coalesce("component", "node")

@@ -6,7 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelrev.llm import benchmark_overlap as overlap
-from parcelrev.llm import jaccard_join, language_id, packing, secret_scan, sharding, vector_search
+from parcelrev.llm import (
+    jaccard_join,
+    language_id,
+    packing,
+    personal_data,
+    secret_scan,
+    sharding,
+    vector_search,
+)
 from parcelrev.llm.storage import read_table
 
 
@@ -68,3 +76,11 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one, searched among all rows."""
     return vector_search.nearest_neighbours(read_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def personal_data_in_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts by kind, all spans, and a digest of those that pass their rules."""
+    valid = F.filter("spans", lambda s: s["valid"])
+    return personal_data.personal_data(read_table(spark, root, "documents")).select(
+        "doc_id", *(count_of(valid, kind).alias(f"n_{kind}") for kind in personal_data.KINDS),
+        F.sha2(joined_spans(valid), 256).alias("base_sha256"), joined_spans(F.col("spans")).alias("spans"))

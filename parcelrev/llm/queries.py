@@ -14,6 +14,7 @@ from parcelrev.llm import (
     secret_scan,
     sharding,
     vector_search,
+    web_archive,
 )
 from parcelrev.llm.storage import read_table
 
@@ -84,3 +85,9 @@ def personal_data_in_documents(spark: SparkSession, root: str) -> DataFrame:
     return personal_data.personal_data(read_table(spark, root, "documents")).select(
         "doc_id", *(count_of(valid, kind).alias(f"n_{kind}") for kind in personal_data.KINDS),
         F.sha2(joined_spans(valid), 256).alias("base_sha256"), joined_spans(F.col("spans")).alias("spans"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page's capture, written to web archives and read back in index order."""
+    return web_archive.archived(read_table(spark, root, "pages")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "range", "place")

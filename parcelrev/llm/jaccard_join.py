@@ -38,6 +38,7 @@ BUCKET_BITS = 24
 CHUNKS = 256
 TASKS_PER_SUM = 500
 SHINGLES_PER_TASK = 4_000_000
+NODES_AT_ONCE = 1_000_000
 
 
 def _bucket(shingles: np.ndarray) -> np.ndarray:
@@ -64,19 +65,23 @@ def shingle_frequencies(docs: DataFrame) -> np.ndarray:
             parts = np.split(np.minimum(total, 255).astype(np.uint8), CHUNKS)
             yield pd.DataFrame({"chunk": range(CHUNKS), "counts": [part.tobytes() for part in parts]})
 
+    def total(rows: pd.DataFrame, kind: type) -> np.ndarray:
+        return sum((np.frombuffer(c, kind) for c in rows["counts"]), np.zeros((1 << BUCKET_BITS) // CHUNKS, np.uint32))
+
     def add(rows: pd.DataFrame) -> pd.DataFrame:
-        total = np.zeros((1 << BUCKET_BITS) // CHUNKS, np.uint32)
-        for counts in rows["counts"]:
-            total += np.frombuffer(counts, np.uint8 if len(counts) == len(total) else np.uint32)
-        return pd.DataFrame({"task": 0, "chunk": rows["chunk"].iloc[:1], "counts": [total.tobytes()]})
+        return pd.DataFrame({"chunk": rows["chunk"].iloc[:1], "counts": [total(rows, np.uint8).tobytes()]})
+
+    def scale(rows: pd.DataFrame) -> pd.DataFrame:
+        logs = (8 * np.log2(1 + total(rows, np.uint32).astype(np.float32))).astype(np.uint8)
+        return pd.DataFrame({"chunk": rows["chunk"].iloc[:1], "counts": [logs.tobytes()]})
 
-    kind = "task long, chunk int, counts binary"
-    parts = (docs.select("text").mapInPandas(count, "chunk int, counts binary")
+    kind = "chunk int, counts binary"
+    parts = (docs.select("text").mapInPandas(count, kind)
              .select(F.floor(F.spark_partition_id() / TASKS_PER_SUM).alias("task"), "chunk", "counts"))
-    sums = parts.groupBy("task", "chunk").applyInPandas(add, kind).groupBy("chunk").applyInPandas(add, kind)
+    sums = parts.groupBy("task", "chunk").applyInPandas(add, kind).groupBy("chunk").applyInPandas(scale, kind)
     rank = np.zeros((CHUNKS, (1 << BUCKET_BITS) // CHUNKS), np.uint8)
     for row in sums.toLocalIterator():
-        rank[row.chunk] = 8 * np.log2(1 + np.frombuffer(row.counts, np.uint32).astype(np.float32))
+        rank[row.chunk] = np.frombuffer(row.counts, np.uint8)
     return rank.ravel()
 
 
@@ -105,6 +110,38 @@ def _whole_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             "shingles": [s.view(np.int64) for s in sets]})
 
 
+def components(edges: DataFrame) -> DataFrame:
+    """Connected components of ``(node, node)`` rows; each task first joins what its own rows connect.
+
+    That leaves every node one short path to the smallest node of its part, so few rounds
+    remain between the tasks.
+    """
+    a, b = edges.columns
+
+    def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        above: dict[int, int] = {}
+
+        def top(node: int) -> int:
+            while (up := above.setdefault(node, node)) != node:
+                above[node] = above[up]
+                node = above[up]
+            return node
+
+        def roots() -> pd.DataFrame:
+            return pd.DataFrame({"node": list(above), "root": [top(node) for node in list(above)]}, dtype="int64")
+
+        for batch in batches:
+            for x, y in zip(batch[a].tolist(), batch[b].tolist(), strict=True):
+                x, y = top(x), top(y)
+                above[max(x, y)] = min(x, y)
+            if len(above) > NODES_AT_ONCE:
+                yield roots()
+                above.clear()
+        yield roots()
+
+    return connected_components(stored(edges.mapInPandas(join, "node long, root long"), "joined"), "node", "root")
+
+
 def _clusters(prefixes: DataFrame, percent: int) -> DataFrame:
     """``(node, cluster)`` of the nodes that share a prefix shingle within their old ``cluster``.
 
@@ -118,7 +155,7 @@ def _clusters(prefixes: DataFrame, percent: int) -> DataFrame:
     group = Window.partitionBy("group")
     edges = (postings.select("node", F.min("node").over(group).alias("hub"), F.max("enough").over(group).alias("possible"))
              .where("possible and node != hub").select("node", "hub").distinct())
-    return connected_components(edges, "node", "hub").select("node", F.col("component").alias("cluster"))
+    return components(edges).select("node", F.col("component").alias("cluster"))
 
 
 def linked_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -209,7 +246,7 @@ def similar_documents(docs: DataFrame, percent: int = 75, orders: int = 2, key:
         clusters = _clusters(stored(_prefixes(clustered(), order, percent), "prefixes"), percent)
     sets = stored(clustered().mapInPandas(_whole_sets, "node long, cluster long, n long, shingles array<long>"), "sets")
     links = stored(_verified(sets, percent), "links")
-    linked = connected_components(links, "a", "b").select("node", "component")
+    linked = components(links).select("node", "component")
 
     group = F.coalesce("component", "node")
     named = first.join(linked, "node", "left").withColumn("group", group)

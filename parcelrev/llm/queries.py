@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelrev.llm import benchmark_overlap as overlap
 from parcelrev.llm import (
+    html_text,
     jaccard_join,
     language_id,
     packing,
@@ -91,3 +92,9 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Every page's capture, written to web archives and read back in index order."""
     return web_archive.archived(read_table(spark, root, "pages")).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "range", "place")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page and its length."""
+    return html_text.main_text(read_table(spark, root, "pages")).select(
+        "page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))

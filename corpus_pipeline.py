@@ -11,8 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelrev.llm import benchmark_overlap as overlap
-from parcelrev.llm import secret_scan
+from parcelrev.llm import jaccard_join, language_id, packing, secret_scan
 from parcelrev.llm.storage import read_table, stored
+from parcelrev.operators.dimensions import bounded_broadcast
+
+
+def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Drop documents whose language is unknown or ambiguous; the model learns from their labels."""
+    found = docs.withColumn("_language", language_id.language_of(F.col("text"), language_id.train(docs)))
+    keep = (F.col("_language.lang") != language_id.UNKNOWN) & ~F.col("_language.ambiguous")
+    return found.where(keep).select(*docs.columns)
+
+
+def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Of each group of similar documents, keep the one with the smallest id."""
+    groups = jaccard_join.similar_documents(docs.select("doc_id", "text"))
+    extra = groups.where(F.col("component_id") != F.col("doc_id")).select("doc_id").distinct()
+    return docs.join(bounded_broadcast(stored(extra, "near-duplicates")), "doc_id", "left_anti").select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -28,9 +43,17 @@ def without_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
+def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Pack the documents into training sequences of 2,048 tokens, one row per piece."""
+    return packing.pack_documents(docs)
+
+
 STAGES = [
+    ("language", known_language),
+    ("near duplicates", without_near_duplicates),
     ("benchmark decontamination", without_benchmark),
     ("secret scan", without_secrets),
+    ("packing", packed),
 ]
 
 

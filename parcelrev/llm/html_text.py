@@ -4,7 +4,7 @@ Pages of a host mostly share a template. Each page first picks the container tha
 to hold its article, by the amount of text outside links, menus and the like. The picks,
 as paths of tags and classes without their numbers, are counted per host, and every page is
 then read again from the container at its host's winning path. A page without that path,
-or with most of its text elsewhere, keeps its own pick.
+or with less than a quarter of its own pick's text there, keeps its own pick.
 """
 
 from __future__ import annotations
@@ -135,7 +135,7 @@ class Page(HTMLParser):
         """Text of the containers at the path ``winner``, or of the page's own pick if they hold too little."""
         own = self.article()
         chosen = [at for at in range(len(self.containers)) if winner is not None and self.containers[at][1] == winner]
-        if sum(map(self.score, chosen)) * 2 < self.score(own) or not chosen:
+        if sum(map(self.score, chosen)) * 4 < self.score(own) or not chosen:
             chosen = [own]
         return " ".join(" ".join("".join(self.pieces[a:b]) for _, _, a, b, _, _ in map(self.containers.__getitem__, chosen)).split())
 

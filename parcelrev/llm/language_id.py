@@ -52,7 +52,7 @@ def codewords(languages: int, seed: int = 7) -> np.ndarray:
         columns = [[1 if i in chosen else -1 for i in range(languages)]
                    for size in range(1, languages) for chosen in combinations(range(languages), size)
                    if 0 in chosen]
-        return np.array(columns, np.float32).reshape(-1, languages).T
+        return np.array(columns, np.float32).reshape(len(columns), languages).T
     rng, bits = np.random.default_rng(seed), int(np.ceil(10 * np.log2(languages)))
     draws = [rng.choice(np.float32([-1, 1]), (languages, bits)) for _ in range(50)]
     return min(draws, key=lambda code: (code @ code.T - 2 * bits * np.eye(languages)).max())

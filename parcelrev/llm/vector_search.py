@@ -48,7 +48,9 @@ def lists_to_probe(sample: np.ndarray, centres: np.ndarray, k: int, recall: floa
     """How many lists a query must probe to find ``recall`` of its ``k`` nearest within ``sample``.
 
     In the whole table neighbours are closer than in a sample, so the number errs on the safe side.
+    Copies of one vector count once, as they would hide how far other vectors' neighbours are.
     """
+    sample = np.random.default_rng(4).permutation(np.unique(sample, axis=0))
     asks = sample[:500]
     distance = _squared(asks, sample)
     distance[np.arange(len(asks)), np.arange(len(asks))] = np.inf

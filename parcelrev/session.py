@@ -39,16 +39,17 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "parce
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, creating a private one only locally."""
-    conf = spark.sparkContext.getConf()
-    path = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        if not spark.sparkContext.master.startswith("local"):
+    context = spark.sparkContext
+    path = context.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    current = context.getCheckpointDir()
+    if not (path or current):
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         path = tempfile.mkdtemp(prefix="parcelrev-")
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    if not current:
+        # Spark adds a folder of its own under the path, so it is set once only.
+        context.setCheckpointDir(path)
+    return path or current
 
 
 def work_dir(spark: SparkSession, name: str) -> str:

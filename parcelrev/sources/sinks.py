@@ -35,6 +35,7 @@ from parcelrev.schemas import FACT_COLUMNS
 SNAPSHOTS = "_snapshots"
 COMMITS = "_commits"
 COMPACTED = "_compacted"
+STARTS = "_starts"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -55,15 +56,16 @@ def _create_marker(spark: SparkSession, path: str) -> None:
     fs.create(jpath, False).close()
 
 
-def new_version() -> str:
-    """A version name that sorts after every earlier one."""
-    return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+def new_version(after: str | None = None) -> str:
+    """A version name that sorts after every earlier one, whatever the machine's clock says."""
+    number = max(time.time_ns(), int(after[1:21]) + 1 if after else 0)
+    return f"v{number:020d}-{uuid.uuid4().hex[:8]}"
 
 
 def write_snapshot(df: DataFrame, target: str, partition_by=None, fmt: str = "parquet") -> str:
     """Write ``df`` as a new committed version of ``target``; return the version folder."""
     spark = df.sparkSession
-    version = new_version()
+    version = new_version(after=latest_version(spark, target))
     folder = f"{target}/{SNAPSHOTS}/{version}"
     writer = df.write.format(fmt).mode("errorifexists")
     if partition_by:
@@ -105,18 +107,33 @@ def _is_path(target: str) -> bool:
 def overwrite_fact(df: DataFrame, target: str) -> None:
     """Replace the whole fact at ``target`` with ``df``, columns bound by position.
 
-    A path gets a new committed snapshot; a catalog table name is overwritten
-    with ``insertInto`` (created on first use), which binds columns by position.
+    A path gets a new committed snapshot. So does a catalog table: it is an external
+    table over a snapshot folder, and only once a new snapshot is complete does one
+    metadata change point the table to it. A write that fails leaves the old rows in place.
+    A table of that name whose files this function did not write keeps its own location as
+    the parent of the new snapshots; its old files stay until its owner removes them.
     """
     ordered = df.select(*FACT_COLUMNS)
     if _is_path(target):
         write_snapshot(ordered, target)
         return
     spark = df.sparkSession
-    if spark.catalog.tableExists(target):
-        ordered.write.insertInto(target, overwrite=True)
+    exists = spark.catalog.tableExists(target)
+    folder = write_snapshot(ordered, _table_root(spark, target, exists))
+    if exists:
+        spark.sql(f"ALTER TABLE {target} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(target)
     else:
-        ordered.write.format("parquet").saveAsTable(target)
+        spark.catalog.createTable(target, path=folder, source="parquet", schema=ordered.schema)
+
+
+def _table_root(spark: SparkSession, table: str, exists: bool) -> str:
+    """The folder that holds the snapshots of a catalog table."""
+    if exists:
+        rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").collect()
+        return rows[0]["data_type"].split(f"/{SNAPSHOTS}/")[0]
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return f"{warehouse}/{table.replace('.', '/')}-{uuid.uuid4().hex[:8]}"
 
 
 def read_fact(spark: SparkSession, target: str) -> DataFrame:
@@ -140,6 +157,24 @@ def commit_batch(df: DataFrame, log: str, batch_id: int) -> bool:
     return True
 
 
+def first_batch_id(spark: SparkSession, log: str, checkpoint: str) -> int:
+    """The number to add to a stream's batch ids so that they continue those of ``log``.
+
+    A new checkpoint counts its batches from 0 again; on a log that earlier
+    checkpoints have written, they would look like replays and be skipped. To be
+    called before the stream starts, with the checkpoint that it will use.
+    """
+    fs, jpath = _fs(spark, checkpoint)
+    starts = [n for n in _list_names(spark, f"{log}/{STARTS}") if n.startswith("s")]
+    if starts and fs.exists(jpath):
+        return int(starts[-1][1:])
+    first = 1 + max((_batch_id(n) for n in _list_names(spark, f"{log}/{COMMITS}") if n.startswith("b")), default=-1)
+    name = f"s{first:012d}"
+    if name not in starts:
+        _create_marker(spark, f"{log}/{STARTS}/{name}")
+    return first
+
+
 def _batch_id(name: str) -> int:
     return int(name[1:13])
 
@@ -149,13 +184,15 @@ def _latest_compaction(spark: SparkSession, log: str) -> str | None:
     return names[-1] if names else None
 
 
-def read_batches(spark: SparkSession, log: str, schema) -> DataFrame:
-    """All committed batches of a batch log, as one DataFrame.
+def read_batches(spark: SparkSession, log: str, schema, before: int | None = None) -> DataFrame:
+    """All committed batches of a batch log, or those ``before`` a batch id, as one DataFrame.
 
     When the log has been compacted, that is the newest compacted version
     plus the batches committed after the last batch it covers.
     """
     names = [n for n in _list_names(spark, f"{log}/{COMMITS}") if n.startswith("b")]
+    if before is not None:
+        names = [n for n in names if _batch_id(n) < before]
     folders = []
     compacted = _latest_compaction(spark, log)
     if compacted is not None:

@@ -1,12 +1,9 @@
 """Streaming jobs over the shipment status-event feed.
 
-Redelivered events are exact copies of the original, including
-``ingested_at``. Deduplication therefore keys on the event id and the arrival
-time, with a watermark on the arrival time: a copy that arrives while the original is
-in state is dropped by the state, and a copy arriving after the watermark has
-passed its ``ingested_at`` is dropped as late, so either way each event passes
-exactly once, while state stays bounded by the watermark delay. Originals are
-never late, because the feed arrives in ``ingested_at`` order.
+Redelivered events are exact copies of the original, including ``ingested_at``.
+Each micro-batch therefore drops repeats within itself, then those whose event id is
+stored already among the events that arrived in the same span of time. Stored ids are
+kept for good, so an event counts once and is never lost, however late its file lands.
 
 Aggregating jobs keep their durable state as a batch log
 (:func:`parcelrev.sources.sinks.commit_batch`): each micro-batch appends
@@ -23,39 +20,64 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parcelrev.sources.sinks import commit_batch, compact_batches, read_batches
+from parcelrev.schemas import SHIPMENT_EVENTS
+from parcelrev.sources.sinks import commit_batch, compact_batches, first_batch_id, read_batches
 from parcelrev.streaming.feeds import event_feed, run_available
 
 EVENT_COLUMNS = ("event_id", "vendor_tracking_id", "event_status", "hub_id", "event_at",
                  "ingested_at", "remarks")
 
 
-def deduplicate_events(events: DataFrame, copy_window: str = "1 day") -> DataFrame:
-    """Pass each event once; copies arriving within ``copy_window`` are held in state.
+SEEN_SCHEMA = T.StructType([
+    T.StructField("event_id", T.LongType()), T.StructField("ingested_at", T.TimestampNTZType())])
 
-    Watermarks need a zone-aware timestamp, so the zone-less ``ingested_at``
-    is mirrored into a helper column used only for the watermark.
+
+def new_events(batch: DataFrame, seen: str, batch_id: int) -> DataFrame:
+    """The events of a batch that no earlier batch has stored in the log ``seen``, each once.
+
+    Only stored ids that arrived within the batch's own span of arrival times are read.
+    """
+    first, last = batch.agg(F.min("ingested_at"), F.max("ingested_at")).first()
+    events = batch.dropDuplicates(["event_id"])
+    if first is None:
+        return events
+    stored = (read_batches(batch.sparkSession, seen, SEEN_SCHEMA, before=batch_id)
+              .where(F.col("ingested_at").between(first, last)).select("event_id"))
+    return events.join(stored, "event_id", "left_anti").select(*batch.columns)
+
+
+def for_new_events(stream: DataFrame, log: str, checkpoint: str, each_batch) -> None:
+    """Pass the new events of every micro-batch to ``each_batch(events, batch_id)``, then store their ids.
+
+    ``log`` is the job's own batch log; the ids are kept beside it. A batch that is replayed
+    after a stop is compared with earlier batches only, so it yields the same events again.
     """
-    return (events.withColumn("_arrival", F.col("ingested_at").cast("timestamp"))
-            .withWatermark("_arrival", copy_window)
-            .dropDuplicates(["event_id", "_arrival"])
-            .drop("_arrival"))
+    spark, seen = stream.sparkSession, f"{log}/_seen"
+    first = first_batch_id(spark, log, checkpoint)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch_id += first
+        events = new_events(batch, seen, batch_id).persist()
+        each_batch(events, batch_id)
+        commit_batch(events.select("event_id", "ingested_at"), seen, batch_id)
+        events.unpersist()
+
+    run_available(stream, handle, checkpoint)
+    compact_batches(spark, seen, SEEN_SCHEMA, lambda ids: ids)
 
 
-def _partial_sum_log(stream: DataFrame, log: str, checkpoint: str, partial) -> None:
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        commit_batch(partial(batch), log, batch_id)
-    run_available(stream.writeStream.foreachBatch(each_batch), checkpoint)
+def _partial_log(stream: DataFrame, log: str, checkpoint: str, partial) -> None:
+    for_new_events(stream, log, checkpoint, lambda events, batch_id: commit_batch(partial(events), log, batch_id))
 
 
 # --- deduplicated event stream ------------------------------------------------
 
 def run_event_dedup(spark: SparkSession, feed: str, output: str, checkpoint: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Write each event of the feed exactly once to the Parquet folder ``output``."""
-    events = deduplicate_events(event_feed(spark, feed, max_files_per_trigger))
-    run_available(events.writeStream.format("parquet").option("path", output), checkpoint)
-    return spark.read.parquet(output).select(*EVENT_COLUMNS)
+    """Write each event of the feed exactly once to the batch log ``output``."""
+    _partial_log(event_feed(spark, feed, max_files_per_trigger), output, checkpoint,
+                 lambda events: events.select(*EVENT_COLUMNS))
+    return read_batches(spark, output, SHIPMENT_EVENTS).select(*EVENT_COLUMNS)
 
 
 # --- hourly counts per hub ----------------------------------------------------
@@ -93,8 +115,7 @@ def compact_hub_hourly(spark: SparkSession, log: str) -> str | None:
 
 def run_hub_hourly_counts(spark: SparkSession, feed: str, log: str, checkpoint: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    events = deduplicate_events(event_feed(spark, feed, max_files_per_trigger))
-    _partial_sum_log(events, log, checkpoint, hub_hourly_partial)
+    _partial_log(event_feed(spark, feed, max_files_per_trigger), log, checkpoint, hub_hourly_partial)
     return read_hub_hourly(spark, log)
 
 
@@ -115,24 +136,18 @@ def is_late(max_delay_hours: int = 24):
 def route_late_events(batch: DataFrame, quarantine: str, main: str, batch_id: int,
                       max_delay_hours: int = 24) -> None:
     """Send late events of one batch to the quarantine log and the rest to the main log."""
-    batch = batch.persist()
     late = batch.where(is_late(max_delay_hours)).select(
         "event_id", "vendor_tracking_id", "event_at", "ingested_at",
         F.timestamp_diff("SECOND", F.col("event_at"), F.col("ingested_at")).alias("lateness_seconds"))
     commit_batch(late, quarantine, batch_id)
     commit_batch(batch.where(~is_late(max_delay_hours)).select(*EVENT_COLUMNS), main, batch_id)
-    batch.unpersist()
 
 
 def run_late_event_quarantine(spark: SparkSession, feed: str, quarantine: str, main: str,
                               checkpoint: str, max_files_per_trigger: int | None = None,
                               max_delay_hours: int = 24) -> DataFrame:
-    events = deduplicate_events(event_feed(spark, feed, max_files_per_trigger))
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        route_late_events(batch, quarantine, main, batch_id, max_delay_hours)
-
-    run_available(events.writeStream.foreachBatch(each_batch), checkpoint)
+    for_new_events(event_feed(spark, feed, max_files_per_trigger), quarantine, checkpoint,
+                   lambda events, batch_id: route_late_events(events, quarantine, main, batch_id, max_delay_hours))
     return read_batches(spark, quarantine, LATE_SCHEMA)
 
 
@@ -189,6 +204,7 @@ def compact_current_status(spark: SparkSession, log: str) -> str | None:
 
 def run_current_status(spark: SparkSession, feed: str, log: str, checkpoint: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    events = deduplicate_events(event_feed(spark, feed, max_files_per_trigger))
-    _partial_sum_log(events, log, checkpoint, status_partial)
+    """Merge new events into the stored status table, which then holds one row per shipment."""
+    _partial_log(event_feed(spark, feed, max_files_per_trigger), log, checkpoint, status_partial)
+    compact_current_status(spark, log)
     return read_current_status(spark, log)

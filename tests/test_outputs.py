@@ -28,6 +28,22 @@ def test_overwrite_twice_keeps_only_latest(spark, tmp_path):
     assert_same_multiset(rows_of(read_fact(spark, target)), rows_of(bigger))
 
 
+def test_failed_table_overwrite_keeps_the_old_rows(spark):
+    spark.sql("DROP TABLE IF EXISTS revenue_fact_test")
+    fact = steps.revenue_fact(spark, data_root("sf0.001"))
+    overwrite_fact(fact, "revenue_fact_test")
+    rows = rows_of(fact)
+    broken = fact.withColumn("seller_id", F.when(F.col("seller_id").isNull(), F.raise_error(F.lit("stopped")))
+                             .otherwise(F.col("seller_id")))
+    broken = broken.unionByName(fact.limit(1).withColumn("seller_id", F.raise_error(F.lit("stopped")).cast("string")))
+    with pytest.raises(Exception, match="stopped"):
+        overwrite_fact(broken, "revenue_fact_test")
+    assert_same_multiset(rows_of(read_fact(spark, "revenue_fact_test")), rows)
+    overwrite_fact(read_fact(spark, "revenue_fact_test"), "revenue_fact_test")
+    assert_same_multiset(rows_of(spark.table("revenue_fact_test")), rows)
+    spark.sql("DROP TABLE revenue_fact_test")
+
+
 def test_uncommitted_write_is_invisible(spark, tmp_path):
     target = str(tmp_path / "fact")
     fact = steps.revenue_fact(spark, data_root("sf0.001"))

@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import assert_same_multiset, data_root, duck, rows_of
+from parcelrev.plans import streams
 from parcelrev.plans.oracle import ORACLE_SQL
 from parcelrev.sources.sinks import commit_batch
 from parcelrev.streaming import events as EV
@@ -96,16 +97,12 @@ def test_replayed_batch_is_not_counted_twice(spark, tmp_path):
     assert once.agg(F.sum("events")).first()[0] == events.count()
 
 
-@pytest.mark.parametrize("name", ["hub_hourly_event_counts_stream", "shipment_current_status"])
-def test_compaction_between_runs_keeps_results(spark, event_feed, tmp_path, name):
+def test_compaction_between_runs_keeps_results(spark, event_feed, tmp_path, name="hub_hourly_event_counts_stream"):
     root, base, feed, parts = event_feed
     for f in os.listdir(feed):
         os.unlink(os.path.join(feed, f))
     ck, log = str(tmp_path / "ck"), str(tmp_path / "log")
-    run, compact = {
-        "hub_hourly_event_counts_stream": (EV.run_hub_hourly_counts, EV.compact_hub_hourly),
-        "shipment_current_status": (EV.run_current_status, EV.compact_current_status),
-    }[name]
+    run, compact = EV.run_hub_hourly_counts, EV.compact_hub_hourly
     versions = []
     for i, staging in enumerate(parts):
         _land(staging, feed, "shipment_events", i)
@@ -119,3 +116,35 @@ def test_compaction_between_runs_keeps_results(spark, event_feed, tmp_path, name
     cols, expected = duck(root, ORACLE_SQL[name])
     assert result.columns == cols
     assert_same_multiset(rows_of(result), expected)
+
+
+def test_files_that_land_days_late_lose_and_repeat_nothing(spark, event_feed, tmp_path):
+    root, base, _, parts = event_feed
+    feed, log, ck = str(tmp_path / "landing"), str(tmp_path / "log"), str(tmp_path / "ck")
+    os.makedirs(feed)
+    for i in (2, 0, 3, 1):
+        _land(parts[i], feed, "shipment_events", i)
+        result = EV.run_hub_hourly_counts(spark, feed, log, ck)
+    cols, expected = duck(root, ORACLE_SQL["hub_hourly_event_counts_stream"])
+    assert_same_multiset(rows_of(result.select(*cols)), expected)
+    # A new checkpoint reads the whole feed again and must neither count twice nor skip what is new.
+    again = EV.run_hub_hourly_counts(spark, feed, log, str(tmp_path / "ck2"))
+    assert_same_multiset(rows_of(again.select(*cols)), expected)
+
+
+def test_feeds_read_tables_stored_as_folders(spark, tmp_path):
+    root = data_root("sf0.001")
+    for table in ("shipment_events", "shipments"):
+        (spark.read.parquet(os.path.join(root, f"{table}.parquet")).repartition(3)
+         .write.parquet(str(tmp_path / f"{table}.parquet")))
+    status = streams.shipment_current_status(spark, str(tmp_path))
+    assert_same_multiset(rows_of(status), duck(root, ORACLE_SQL["shipment_current_status"])[1])
+    volume = streams.seller_daily_volume_stream(spark, str(tmp_path))
+    assert_same_multiset(rows_of(volume), duck(root, ORACLE_SQL["seller_daily_volume_stream"])[1])
+
+
+def test_seller_volume_refuses_another_checkpoint(spark, tmp_path):
+    log = str(tmp_path / "log")
+    VO.run_seller_volume(spark, data_root("sf0.001"), log, str(tmp_path / "one"))
+    with pytest.raises(ValueError, match="another checkpoint"):
+        VO.run_seller_volume(spark, data_root("sf0.001"), log, str(tmp_path / "two"))

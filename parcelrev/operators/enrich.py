@@ -185,6 +185,9 @@ def seller_day_stats(shipments: DataFrame, policy: RevenuePolicy = DEFAULT_POLIC
     )
 
 
+NULL_KEY_PARTS = 10_000
+
+
 def attach_seller_volume(df: DataFrame, stats: DataFrame, rows_per_task: int = 2_000_000) -> DataFrame:
     """Add the seller-day volume to every shipment of that seller and origin-facility day.
 
@@ -207,7 +210,10 @@ def attach_seller_volume(df: DataFrame, stats: DataFrame, rows_per_task: int = 2
         .select(*keys, F.ceil(F.col("eligible_rows") / rows_per_task).cast("int").alias("_salts")))
     row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
     salted = (keyed.join(hot, keys, "left")
-              .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0))
+              # A row without a seller or day finds no volume, so any part will do for it.
+              .withColumn("_salt", F.when(F.col(keys[0]).isNull() | F.col(keys[1]).isNull(),
+                                          F.pmod(row_hash, F.lit(NULL_KEY_PARTS)).cast("int"))
+                          .when(F.col("_salts").isNull(), F.lit(0))
                           .otherwise(F.pmod(row_hash, F.col("_salts")).cast("int"))))
     volume = (stats.join(hot, keys, "left")
               .select(*keys, "no_of_daily_first_mile_shipments",

@@ -37,15 +37,14 @@ def approx_sla_quantiles_by_zone(spark: SparkSession, root: str, accuracy: int =
 
 
 def approx_top_hubs(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
-    """Hubs handling at least ``share`` of all distinct status events.
+    """Hubs handling at least ``share`` of all distinct status events, by estimate.
 
-    Redelivered copies collapse in a partial aggregation on (event id, hub),
-    then events are counted per hub; the grand total is a one-row aggregate
-    broadcast to the per-hub counts.
+    Each task sketches the event ids of its hubs, so redelivered copies count once and
+    no single event is shuffled. With 2^21 registers a count is off by about 0.07%.
     """
     events = read_input(spark, root, "shipment_events", ["event_id", "hub_id"])
-    once = events.where(F.col("hub_id").isNotNull()).select("event_id", "hub_id").distinct()
-    per_hub = once.groupBy("hub_id").agg(F.count(F.lit(1)).alias("events"))
+    per_hub = (events.where(F.col("hub_id").isNotNull()).groupBy("hub_id")
+               .agg(F.hll_sketch_estimate(F.hll_sketch_agg("event_id", 21)).alias("events")))
     total = per_hub.agg(F.sum("events").alias("total")).withColumn("_one", F.lit(1))
     return (per_hub.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
             .where(F.col("events") >= F.lit(share) * F.col("total"))

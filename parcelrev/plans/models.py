@@ -57,7 +57,7 @@ def _weight_model(train: DataFrame):
 
 
 def _weight_labelled(frame: DataFrame) -> DataFrame:
-    return frame.where(F.col("label").isNotNull() & (F.col("label") > 0) & (F.col("label") <= 50000))
+    return frame.where(F.col("label").isNotNull() & (F.col("label") > 0))
 
 
 def evaluate_weight_estimate(spark: SparkSession, root: str) -> dict:

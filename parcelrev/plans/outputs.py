@@ -33,9 +33,10 @@ def write_by_dispatch_month(fact: DataFrame, target: str) -> str:
     """Store the fact as one folder per dispatch month (NULL months in their own folder).
 
     Rows are clustered by month before the write so each task writes few
-    month folders; the whole output is replaced as one committed snapshot.
+    month folders, and a month too large for one task is split between several.
+    The whole output is replaced as one committed snapshot.
     """
-    out = with_dispatch_month(fact).repartition("dispatch_month")
+    out = with_dispatch_month(fact).hint("rebalance", "dispatch_month")
     return write_snapshot(out, target, partition_by="dispatch_month")
 
 

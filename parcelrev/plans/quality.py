@@ -13,6 +13,7 @@ from parcelrev.operators.fact import priced_with_keys
 from parcelrev.policy import DEFAULT_POLICY, PRICING_ZONES, RevenuePolicy
 from parcelrev.schemas import CHARGE_COLUMNS, RATE_COLUMNS, REPORT_SUM, SHIPMENTS
 from parcelrev.sources.sinks import write_snapshot
+from parcelrev.sources.sinks import read_fact
 from parcelrev.sources.tables import read_input
 from parcelrev.session import work_dir
 
@@ -164,11 +165,15 @@ def _totals_by_charge(df: DataFrame, alias: str) -> DataFrame:
     return row.select(F.expr(f"stack({len(CHARGE_COLUMNS)}, {pairs}) AS (charge, {alias})"))
 
 
-def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    """Per charge: total over the priced rows against total over the fact."""
+def revenue_reconciliation(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Per charge: total over the priced rows against total over the fact.
+
+    With ``target``, the path or name of a stored fact, the table that people read is
+    checked, and the shipments are priced once; without it, the fact is computed as well.
+    """
     normal, heavy = matched_parts(load_inputs(spark, root))
     priced = priced_with_keys(normal).unionByName(priced_with_keys(heavy))
-    fact = fact_from_parts(normal, heavy)
+    fact = read_fact(spark, target) if target else fact_from_parts(normal, heavy)
     both = _totals_by_charge(priced, "priced_total").join(
         _totals_by_charge(fact, "fact_total"), "charge")
     return both.select("charge", "priced_total", "fact_total",

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from parcelrev.functions.charges import charge_columns
 from parcelrev.plans import steps
 from parcelrev.schemas import REPORT_SUM
 
@@ -80,7 +81,9 @@ def top_sellers_by_forward_revenue(spark: SparkSession, root: str, top: int = 20
 
 def carrier_revenue_split(spark: SparkSession, root: str) -> DataFrame:
     """Priced rows, distinct shipments and forward/handover charges per carrier."""
-    priced = steps.priced(spark, root)
+    charges = charge_columns()
+    priced = steps.matched_shipments(spark, root).withColumns(
+        {name: charges[name] for name in ("forward_revenue", "handover_revenue_3pl")})
     return priced.groupBy("shipment_carrier").agg(
         F.count(F.lit(1)).alias("priced_rows"),
         F.countDistinct("vendor_tracking_id").alias("shipments"),

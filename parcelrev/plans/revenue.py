@@ -28,8 +28,8 @@ from parcelrev.operators import enrich as E
 from parcelrev.operators.fact import priced_with_keys, rollup_fact
 from parcelrev.operators.shipments import eligible_shipments
 from parcelrev.policy import DEFAULT_POLICY, RevenuePolicy
-from parcelrev.schemas import REVENUE_SHIPMENT_COLUMNS
-from parcelrev.sources.tables import read_input
+from parcelrev.schemas import INPUT_SCHEMAS, REVENUE_SHIPMENT_COLUMNS
+from parcelrev.sources.tables import read_input, scan_source
 
 
 @dataclass(frozen=True)
@@ -53,6 +53,15 @@ def load_inputs(spark: SparkSession, root: str) -> RevenueInputs:
     )
 
 
+def catalog_inputs(spark: SparkSession, tables: dict[str, str]) -> RevenueInputs:
+    """The five inputs from catalog tables: ``tables`` names the table of each input."""
+    columns = {"shipments": REVENUE_SHIPMENT_COLUMNS,
+               "weight_profiles": ["vendor_tracking_id", "shipment_dead_weight", "volumetric_weight"]}
+    return RevenueInputs(**{
+        name: scan_source(spark, tables[name], INPUT_SCHEMAS[name], columns.get(name))
+        for name in ("shipments", "weight_profiles", "shipment_routes", "geo", "rate_card")})
+
+
 def enriched_parts(inputs: RevenueInputs, policy: RevenuePolicy = DEFAULT_POLICY,
                    with_volume: bool = True, rows_per_task: int = 2_000_000,
                    only_ids: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
@@ -72,14 +81,18 @@ def enriched_parts(inputs: RevenueInputs, policy: RevenuePolicy = DEFAULT_POLICY
     if only_ids is not None:
         df = df.join(only_ids.select("vendor_tracking_id").distinct(), "vendor_tracking_id", "left_semi")
     hot = E.hot_tracking_ids(df, rows_per_task)
+    normal = df.join(hot, "vendor_tracking_id", "left_anti")
+    heavy = df.join(hot, "vendor_tracking_id", "left_semi")
     if with_volume:
-        df = E.attach_seller_volume(df, E.seller_day_stats(inputs.shipments, policy), rows_per_task)
+        stats = E.seller_day_stats(inputs.shipments, policy)
+        normal = E.attach_seller_volume(normal, stats, rows_per_task)
+        heavy = E.attach_seller_volume(heavy, stats, rows_per_task)
     # One hash partitioning on the tracking id serves the weight and route joins and
     # the final rollup; it is the shuffle those joins would need anyway at scale.
-    normal = df.join(hot, "vendor_tracking_id", "left_anti").repartition("vendor_tracking_id")
+    normal = normal.repartition("vendor_tracking_id")
     normal = E.attach_weight(normal, inputs.weight_profiles)
     normal = E.attach_air_flag(normal, inputs.shipment_routes, policy)
-    heavy = E.attach_weight_and_air_salted(df, hot, inputs.weight_profiles, inputs.shipment_routes, policy)
+    heavy = E.attach_weight_and_air_salted(heavy, hot, inputs.weight_profiles, inputs.shipment_routes, policy)
     geo = E.geo_dimension(inputs.geo)
 
     def located(part: DataFrame) -> DataFrame:

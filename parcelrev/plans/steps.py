@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from parcelrev.functions import attributes as A
 from parcelrev.functions import keys as K
+from parcelrev.functions.charges import charge_columns
 from parcelrev.operators import enrich as E
 from parcelrev.operators import shipments as S
 from parcelrev.operators.fact import rto_revenue_total_term, vas_revenue_term
@@ -154,7 +155,8 @@ def seller_daily_volume(spark: SparkSession, root: str) -> DataFrame:
 def attach_seller_volume(spark: SparkSession, root: str) -> DataFrame:
     """Eligible rows with their seller-day first-mile volume."""
     raw = revenue_shipments(spark, root)
-    df = E.attach_seller_volume(S.eligible_shipments(raw), E.seller_day_stats(raw))
+    rows = S.eligible_shipments(raw).withColumn("_row", F.monotonically_increasing_id())
+    df = E.attach_seller_volume(rows, E.seller_day_stats(raw)).drop("_row")
     return df.select("vendor_tracking_id", "seller_id", "received_at_origin_facility_date",
                      "no_of_daily_first_mile_shipments")
 
@@ -171,7 +173,10 @@ def priced(spark: SparkSession, root: str) -> DataFrame:
 
 def _charge(name: str):
     def query(spark: SparkSession, root: str) -> DataFrame:
-        return priced(spark, root).select(*PRICED_ROW_COLUMNS, name)
+        if name.startswith("first_mile"):
+            return priced(spark, root).select(*PRICED_ROW_COLUMNS, name)
+        # The other charges don't depend on the seller's daily volume, so it is not joined.
+        return matched_shipments(spark, root).select(*PRICED_ROW_COLUMNS, charge_columns()[name].alias(name))
     query.__name__ = name
     query.__doc__ = f"Per priced row: the {name.replace('_', ' ')} charge."
     return query

@@ -34,7 +34,7 @@ from parcelrev.llm.storage import stored
 from parcelrev.operators.components import connected_components
 from parcelrev.operators.dimensions import bounded_broadcast
 
-BUCKET_BITS = 24
+BUCKET_BITS = 25
 CHUNKS = 256
 TASKS_PER_SUM = 500
 SHINGLES_PER_TASK = 4_000_000
@@ -56,13 +56,14 @@ def _with_sets(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame,
 def shingle_frequencies(docs: DataFrame) -> np.ndarray:
     """How common the shingles of each hash bucket are over all texts, on a log scale from 0 to 255."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(1 << BUCKET_BITS, np.uint32)
+        # Only the order of the shingles depends on the counts, so a byte is enough for each.
+        total = np.zeros(1 << BUCKET_BITS, np.uint8)
         for _, sets in _with_sets(batches):
             for shingles in sets:
-                np.add.at(total, _bucket(shingles), 1)
+                bucket = _bucket(shingles)
+                total[bucket] = np.minimum(total[bucket], 254) + 1
         if total.any():
-            # Only the order of the shingles depends on the counts, so a byte is enough for each.
-            parts = np.split(np.minimum(total, 255).astype(np.uint8), CHUNKS)
+            parts = np.split(total, CHUNKS)
             yield pd.DataFrame({"chunk": range(CHUNKS), "counts": [part.tobytes() for part in parts]})
 
     def total(rows: pd.DataFrame, kind: type) -> np.ndarray:
@@ -113,10 +114,12 @@ def _whole_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of ``(node, node)`` rows; each task first joins what its own rows connect.
 
-    That leaves every node one short path to the smallest node of its part, so few rounds
-    remain between the tasks.
+    A task gets about a million rows, whatever their number, and leaves every node one step from
+    the smallest node of its part, so few rounds remain between the tasks.
     """
     a, b = edges.columns
+    edges = stored(edges, "edges")
+    edges = edges.coalesce(int(edges.count() // NODES_AT_ONCE) + 1)
 
     def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         above: dict[int, int] = {}
@@ -190,7 +193,7 @@ def _verified(sets: DataFrame, percent: int) -> DataFrame:
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     # A cluster of several blocks is compared block by block: each text goes to every pair with its own.
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: (b != F.col("block")) | (F.col("blocks") == 1))
-    cells = (sets.join(sizes, "cluster").withColumn("blocks", blocks).withColumn("block", block)
+    cells = (sets.join(bounded_broadcast(sizes), "cluster").withColumn("blocks", blocks).withColumn("block", block)
              .withColumn("other", F.explode(others))
              .select("node", "shingles", F.struct("cluster", F.least("block", "other").alias("i"),
                                                   F.greatest("block", "other").alias("j")).alias("cell")))

@@ -1,20 +1,12 @@
-"""Plain-SQL statements (DuckDB dialect) of what the queries return.
+"""Plain-SQL statements (DuckDB dialect) of what single steps and reports return.
 
-They are written independently of the Spark code, straight from the pricing
-rules, and the tests compare every query with its statement. Each runs over
-the input tables registered as views under their own names.
+The tests compare each query with its statement, run over the input tables registered
+as views under their own names. The pricing itself has no statement; its tests are
+shipments priced by hand.
 """
 
 from __future__ import annotations
 
-from pathlib import Path
-
-from parcelrev.schemas import CHARGE_COLUMNS
-
-_HERE = Path(__file__).parent
-PRICED_ROWS_CTE = (_HERE / "priced_rows.sql").read_text()
-REVENUE_FACT_SELECT = (_HERE / "revenue_fact.sql").read_text()
-
 ELIGIBLE = """
     SELECT * FROM shipments
     WHERE length(vendor_tracking_id) > 5 AND shipment_carrier IN ('3PL', 'FSD')
@@ -30,16 +22,6 @@ GRAMS = ("CAST(CASE WHEN pw IS NULL OR pw = 0 THEN CASE WHEN substr(e.vendor_tra
          "THEN 850 ELSE 1400 END WHEN pw <= 15000 THEN pw ELSE 10000 END AS DOUBLE)")
 
 
-def _with_fact(select: str) -> str:
-    return f"{PRICED_ROWS_CTE}, fact AS ({REVENUE_FACT_SELECT})\n{select}"
-
-
-def _with_priced(select: str) -> str:
-    return f"{PRICED_ROWS_CTE}\n{select}"
-
-
-REVENUE_FACT_SQL = _with_fact("SELECT * FROM fact")
-
 SCAN_SOURCE_SQL = """
 SELECT vendor_tracking_id, seller_id, shipment_current_status, payment_type, payment_mode,
        seller_type, shipment_priority_flag, shipment_type, reverse_shipment_type, fin_zone,
@@ -209,43 +191,14 @@ FROM shipments
 
 ASSIGN_SURROGATE_KEYS_SQL = "SELECT pincode, md5('pincode:' || pincode) AS pincode_key FROM geo"
 
-MATCH_RATE_CARD_SQL = _with_priced("""
-SELECT vendor_tracking_id, zone_name AS pricing_zone, actual_month, wb AS weight_bucket_min, lzn,
-       min_promised_sla, max_promised_sla, forward_rate
-FROM k
-""")
-
-_KEYS = """vendor_tracking_id, shipment_fa_flag, seller_id, lzn, shipment_dispatch_date_key,
-    shipment_dispatch_time_key, shipment_received_at_date_key, shipment_received_at_time_key,
-    shipment_received_at_origin_facility_date_key, shipment_received_at_origin_facility_time_key,
-    shipment_value, billable_weight_kg, sla_bucket, weight_bucket, asp_bucket, first_mile_revenue_flag,
-    source_pincode_key, destination_pincode_key, air_flag, reverse_shipment_type, lzn_flag"""
-
-
-def _charge_sql(name: str) -> str:
-    return _with_priced(f"SELECT vendor_tracking_id, lzn, min_promised_sla, max_promised_sla, {name} FROM k")
-
-
-def _composite_sql(name: str, term: str) -> str:
-    return _with_priced(
-        f"SELECT {_KEYS.replace('billable_weight_kg', 'billable_weight_kg AS billable_weight')}, "
-        f"CAST(sum({term}) AS DECIMAL(34, 5)) AS {name} FROM k GROUP BY {_KEYS}")
-
 
 def _sum(c: str) -> str:
     return f"CAST(sum({c}) AS DECIMAL(38, 5)) AS {c}"
 
 
+# Over the input tables alone.
 ORACLE_SQL = {
-    "revenue_fact": REVENUE_FACT_SQL,
-    "rollup_fact": REVENUE_FACT_SQL,
-    "overwrite_fact": REVENUE_FACT_SQL,
-    "revenue_fact_by_dispatch_month": _with_fact(
-        "SELECT *, CAST(shipment_dispatch_date_key // 100 AS INTEGER) AS dispatch_month FROM fact"),
     "scan_source": SCAN_SOURCE_SQL,
-    "vas_revenue": _composite_sql("vas_revenue", "priority_shipment_revenue + cod_revenue"),
-    "rto_revenue_total": _composite_sql(
-        "rto_revenue_total", "forward_revenue + rto_revenue + priority_shipment_revenue"),
     "assign_date_keys": ASSIGN_DATE_KEYS_SQL,
     "assign_time_keys": ASSIGN_TIME_KEYS_SQL,
     "assign_surrogate_keys": ASSIGN_SURROGATE_KEYS_SQL,
@@ -263,59 +216,9 @@ ORACLE_SQL = {
     "attach_air_flag": ATTACH_AIR_FLAG_SQL,
     "attach_destination_geo": ATTACH_DESTINATION_GEO_SQL,
     "attach_source_geo": ATTACH_SOURCE_GEO_SQL,
-    "match_rate_card": MATCH_RATE_CARD_SQL,
     "seller_daily_volume": SELLER_DAILY_VOLUME_SQL,
     "attach_seller_volume": ATTACH_SELLER_VOLUME_SQL,
     "latest_weight_profile": LATEST_WEIGHT_PROFILE_SQL,
-    **{name: _charge_sql(name) for name in CHARGE_COLUMNS + ("first_mile_revenue_flag",)},
-    "zone_delivery_revenue": _with_fact(
-        f"SELECT lzn, {_sum('delivery_revenue')}, count(*) AS fact_rows FROM fact GROUP BY lzn"),
-    "monthly_revenue_by_zone": _with_fact(
-        "SELECT lzn, CAST(shipment_dispatch_date_key // 100 AS INTEGER) AS dispatch_month, "
-        + ", ".join(_sum(c) for c in ("forward_revenue", "rto_revenue", "cod_revenue",
-                                      "first_mile_revenue", "handover_revenue_3pl"))
-        + " FROM fact GROUP BY 1, 2"),
-    "seller_revenue_statement": _with_fact(
-        "SELECT seller_id, count(DISTINCT vendor_tracking_id) AS shipments, "
-        + ", ".join(_sum(c) for c in (
-            "delivery_revenue", "forward_revenue", "rto_revenue", "rvp_revenue", "cod_revenue",
-            "pos_revenue", "risk_surcharge", "first_mile_revenue", "return_processing_charges",
-            "replacement_discount", "handover_revenue_3pl"))
-        + " FROM fact GROUP BY seller_id"),
-    "top_sellers_by_forward_revenue": _with_fact("""
-        SELECT CAST(row_number() OVER (ORDER BY forward_revenue DESC, seller_id) AS INTEGER) AS rank,
-               seller_id, forward_revenue
-        FROM (SELECT seller_id, CAST(sum(forward_revenue) AS DECIMAL(38, 5)) AS forward_revenue
-              FROM fact WHERE seller_id IS NOT NULL GROUP BY seller_id)
-        WHERE forward_revenue IS NOT NULL
-        ORDER BY forward_revenue DESC, seller_id LIMIT 20"""),
-    "carrier_revenue_split": _with_priced(
-        "SELECT shipment_carrier, count(*) AS priced_rows, count(DISTINCT vendor_tracking_id) AS shipments, "
-        f"{_sum('forward_revenue')}, {_sum('handover_revenue_3pl')} FROM k GROUP BY 1"),
-    "daily_dispatch_revenue": _with_fact(
-        f"SELECT shipment_dispatch_date_key, count(*) AS fact_rows, {_sum('forward_revenue')}, "
-        f"{_sum('cod_revenue')}, {_sum('handover_revenue_3pl')} FROM fact GROUP BY 1"),
-    "cod_collection_summary": _with_fact(
-        "SELECT seller_id, CAST(shipment_dispatch_date_key // 100 AS INTEGER) AS dispatch_month, "
-        f"{_sum('cod_revenue')}, {_sum('pos_revenue')}, "
-        "count(*) FILTER (WHERE cod_revenue IS NOT NULL AND cod_revenue <> 0) AS cod_rows "
-        "FROM fact GROUP BY 1, 2"),
-    "priority_uplift_by_zone": _with_fact(
-        "SELECT lzn, count(*) FILTER (WHERE priority_shipment_revenue IS NOT NULL "
-        "AND priority_shipment_revenue <> 0) AS priority_rows, "
-        f"{_sum('priority_shipment_revenue')}, {_sum('priority_shipment_incremental_revenue')} "
-        "FROM fact GROUP BY lzn"),
-    "return_cost_by_seller": _with_fact(
-        "SELECT seller_id, " + ", ".join(_sum(c) for c in (
-            "rto_revenue", "rvp_revenue", "return_processing_charges", "replacement_discount"))
-        + " FROM fact GROUP BY seller_id"),
-    "first_mile_revenue_by_tier": _with_fact(
-        f"SELECT first_mile_revenue_flag, count(*) AS fact_rows, {_sum('first_mile_revenue')} "
-        "FROM fact GROUP BY 1"),
-    "air_share_by_zone": _with_fact(
-        "SELECT lzn, count(*) FILTER (WHERE air_flag = 1) AS air_rows, "
-        "count(*) FILTER (WHERE air_flag = 0) AS surface_rows, "
-        "count(*) FILTER (WHERE air_flag IS NULL) AS unrouted_rows FROM fact GROUP BY lzn"),
     "sla_distribution_by_zone": SLA_DISTRIBUTION_BY_ZONE_SQL,
     "lane_volume_matrix": LANE_VOLUME_MATRIX_SQL,
     "first_mile_tier_daily": FIRST_MILE_TIER_DAILY_SQL,
@@ -340,16 +243,6 @@ ORACLE_SQL = {
                count(*) FILTER (WHERE city IS NULL OR state IS NULL OR zone IS NULL) AS null_rows
         FROM geo GROUP BY pincode
         HAVING count(*) > 1 OR count(*) FILTER (WHERE city IS NULL OR state IS NULL OR zone IS NULL) > 0""",
-    "rate_card_miss_report": _with_priced(
-        "SELECT zone_name AS pricing_zone, actual_month, wb AS weight_bucket_min, count(*) AS unpriced_rows, "
-        "count(DISTINCT vendor_tracking_id) AS shipments FROM k WHERE lzn IS NULL GROUP BY 1, 2, 3"),
-    "fact_fanout_audit": _with_fact("""
-        SELECT f.vendor_tracking_id, f.fact_rows, coalesce(e.eligible_rows, 0) AS eligible_rows, f.flags, f.lzns
-        FROM (SELECT vendor_tracking_id, count(*) AS fact_rows,
-                     count(DISTINCT first_mile_revenue_flag) AS flags, count(DISTINCT lzn) AS lzns
-              FROM fact GROUP BY 1 HAVING count(*) > 1) f
-        LEFT JOIN (SELECT vendor_tracking_id, count(*) AS eligible_rows FROM t GROUP BY 1) e
-               ON e.vendor_tracking_id = f.vendor_tracking_id"""),
     "seller_class_mismatch_report": f"""
         SELECT seller_id, count(*) AS own_rows,
                count(*) FILTER (WHERE seller_type = 'Non-FA' AND shipment_fa_flag IS DISTINCT FROM 0) AS type_only_rows,
@@ -360,12 +253,6 @@ ORACLE_SQL = {
         GROUP BY seller_id
         HAVING count(*) FILTER (WHERE (seller_type = 'Non-FA') IS DISTINCT FROM (shipment_fa_flag = 0)
                                   AND (seller_type = 'Non-FA' OR shipment_fa_flag = 0)) > 0""",
-    "rate_card_coverage_by_month": _with_priced("""
-        SELECT actual_month, count(*) AS shipments, count(*) FILTER (WHERE n > 0) AS matched_shipments,
-               sum(n) AS card_rows, count(*) FILTER (WHERE n = 0) AS unmatched_shipments,
-               count(*) FILTER (WHERE n > 0) / count(*) AS coverage
-        FROM (SELECT actual_month, vendor_tracking_id, count(lzn) AS n FROM k GROUP BY 1, 2)
-        GROUP BY actual_month"""),
     "weight_discrepancy_by_seller": f"""
         SELECT e.seller_id, count(*) AS compared_rows, sum(e.shipment_weight) AS declared_weight,
                sum(p.pw) AS profiled_weight,
@@ -377,6 +264,54 @@ ORACLE_SQL = {
         GROUP BY e.seller_id""",
 }
 
+# Over the input tables and a view ``fact`` that holds the revenue fact.
+FACT_SQL = {
+    "revenue_fact_by_dispatch_month": "SELECT *, CAST(shipment_dispatch_date_key // 100 AS INTEGER) AS dispatch_month FROM fact",
+    "zone_delivery_revenue": f"SELECT lzn, {_sum('delivery_revenue')}, count(*) AS fact_rows FROM fact GROUP BY lzn",
+    "monthly_revenue_by_zone": ("SELECT lzn, CAST(shipment_dispatch_date_key // 100 AS INTEGER) AS dispatch_month, "
+        + ", ".join(_sum(c) for c in ("forward_revenue", "rto_revenue", "cod_revenue",
+                                      "first_mile_revenue", "handover_revenue_3pl"))
+        + " FROM fact GROUP BY 1, 2"),
+    "seller_revenue_statement": ("SELECT seller_id, count(DISTINCT vendor_tracking_id) AS shipments, "
+        + ", ".join(_sum(c) for c in (
+            "delivery_revenue", "forward_revenue", "rto_revenue", "rvp_revenue", "cod_revenue",
+            "pos_revenue", "risk_surcharge", "first_mile_revenue", "return_processing_charges",
+            "replacement_discount", "handover_revenue_3pl"))
+        + " FROM fact GROUP BY seller_id"),
+    "top_sellers_by_forward_revenue": """
+        SELECT CAST(row_number() OVER (ORDER BY forward_revenue DESC, seller_id) AS INTEGER) AS rank,
+               seller_id, forward_revenue
+        FROM (SELECT seller_id, CAST(sum(forward_revenue) AS DECIMAL(38, 5)) AS forward_revenue
+              FROM fact WHERE seller_id IS NOT NULL GROUP BY seller_id)
+        WHERE forward_revenue IS NOT NULL
+        ORDER BY forward_revenue DESC, seller_id LIMIT 20""",
+    "daily_dispatch_revenue": (f"SELECT shipment_dispatch_date_key, count(*) AS fact_rows, {_sum('forward_revenue')}, "
+        f"{_sum('cod_revenue')}, {_sum('handover_revenue_3pl')} FROM fact GROUP BY 1"),
+    "cod_collection_summary": ("SELECT seller_id, CAST(shipment_dispatch_date_key // 100 AS INTEGER) AS dispatch_month, "
+        f"{_sum('cod_revenue')}, {_sum('pos_revenue')}, "
+        "count(*) FILTER (WHERE cod_revenue IS NOT NULL AND cod_revenue <> 0) AS cod_rows "
+        "FROM fact GROUP BY 1, 2"),
+    "priority_uplift_by_zone": ("SELECT lzn, count(*) FILTER (WHERE priority_shipment_revenue IS NOT NULL "
+        "AND priority_shipment_revenue <> 0) AS priority_rows, "
+        f"{_sum('priority_shipment_revenue')}, {_sum('priority_shipment_incremental_revenue')} "
+        "FROM fact GROUP BY lzn"),
+    "return_cost_by_seller": ("SELECT seller_id, " + ", ".join(_sum(c) for c in (
+            "rto_revenue", "rvp_revenue", "return_processing_charges", "replacement_discount"))
+        + " FROM fact GROUP BY seller_id"),
+    "first_mile_revenue_by_tier": (f"SELECT first_mile_revenue_flag, count(*) AS fact_rows, {_sum('first_mile_revenue')} "
+        "FROM fact GROUP BY 1"),
+    "air_share_by_zone": ("SELECT lzn, count(*) FILTER (WHERE air_flag = 1) AS air_rows, "
+        "count(*) FILTER (WHERE air_flag = 0) AS surface_rows, "
+        "count(*) FILTER (WHERE air_flag IS NULL) AS unrouted_rows FROM fact GROUP BY lzn"),
+    "fact_fanout_audit": f"""
+        SELECT f.vendor_tracking_id, f.fact_rows, coalesce(e.eligible_rows, 0) AS eligible_rows, f.flags, f.lzns
+        FROM (SELECT vendor_tracking_id, count(*) AS fact_rows,
+                     count(DISTINCT first_mile_revenue_flag) AS flags, count(DISTINCT lzn) AS lzns
+              FROM fact GROUP BY 1 HAVING count(*) > 1) f
+        LEFT JOIN (SELECT vendor_tracking_id, count(*) AS eligible_rows FROM ({ELIGIBLE}) GROUP BY 1) e
+               ON e.vendor_tracking_id = f.vendor_tracking_id""",
+}
+
 _EVENTS_ONCE = """
 SELECT event_id, vendor_tracking_id, event_status, hub_id, event_at, ingested_at, remarks
 FROM (SELECT *, row_number() OVER (PARTITION BY event_id) AS copy_no FROM shipment_events)

@@ -17,14 +17,16 @@ def data_root(sf: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], sf)
 
 
-def duck(root: str, sql: str):
-    """Run ``sql`` in DuckDB over the Parquet tables of ``root`` registered as views."""
+def duck(root: str, sql: str, views: dict[str, str] | None = None):
+    """Run ``sql`` in DuckDB over the Parquet tables of ``root`` and the files of ``views`` as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for name in TABLES:
         path = os.path.join(root, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for name, path in (views or {}).items():
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()

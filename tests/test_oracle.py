@@ -4,41 +4,41 @@ import pytest
 
 from compare import assert_same_multiset, data_root, duck, rows_of
 from parcelrev.plans import outputs, quality, reports, steps
-from parcelrev.plans.oracle import ORACLE_SQL
+from parcelrev.plans.oracle import FACT_SQL, ORACLE_SQL
 
 QUERIES = {
     **{name: getattr(steps, name) for name in (
-        "revenue_fact", "scan_source", "vas_revenue", "rto_revenue_total", "assign_date_keys",
+        "scan_source", "assign_date_keys",
         "assign_time_keys", "assign_surrogate_keys", "eligible_shipments", "profiled_weight",
         "air_flag", "billing_month", "sla_days", "billable_weight", "weight_slab", "value_band",
         "sla_bucket", "pricing_zone", "attach_weight", "attach_air_flag", "attach_destination_geo",
-        "attach_source_geo", "match_rate_card", "seller_daily_volume", "attach_seller_volume",
-        "latest_weight_profile", "delivery_revenue", "forward_revenue", "rto_revenue",
-        "rvp_revenue", "return_processing_charges", "replacement_discount", "cod_revenue",
-        "pos_revenue", "risk_surcharge", "priority_shipment_revenue",
-        "priority_shipment_incremental_revenue", "first_mile_revenue", "first_mile_revenue_flag",
-        "handover_revenue_3pl")},
-    "rollup_fact": steps.rollup,
-    "overwrite_fact": outputs.overwrite_fact,
+        "attach_source_geo", "seller_daily_volume", "attach_seller_volume", "latest_weight_profile")},
     "revenue_fact_by_dispatch_month": outputs.revenue_fact_by_dispatch_month,
     **{name: getattr(reports, name) for name in (
         "zone_delivery_revenue", "monthly_revenue_by_zone", "seller_revenue_statement",
-        "top_sellers_by_forward_revenue", "carrier_revenue_split", "daily_dispatch_revenue",
+        "top_sellers_by_forward_revenue", "daily_dispatch_revenue",
         "cod_collection_summary", "priority_uplift_by_zone", "return_cost_by_seller",
         "first_mile_revenue_by_tier", "air_share_by_zone", "sla_distribution_by_zone",
         "lane_volume_matrix", "first_mile_tier_daily")},
     **{name: getattr(quality, name) for name in (
         "shipment_validation_report", "duplicate_shipment_report", "geo_integrity",
-        "rate_card_miss_report", "fact_fanout_audit", "weight_discrepancy_by_seller",
-        "seller_class_mismatch_report", "rate_card_coverage_by_month")},
+        "fact_fanout_audit", "weight_discrepancy_by_seller", "seller_class_mismatch_report")},
 }
 
 
-@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, spark, tmp_path_factory):
+    """A folder of tables, and the revenue fact over them as the view ``fact``."""
+    root = data_root(request.param)
+    fact = str(tmp_path_factory.mktemp("fact") / "fact.parquet")
+    steps.revenue_fact(spark, root).write.parquet(fact)
+    return root, {"fact": f"{fact}/*.parquet"}
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_matches_sql(spark, name, sf):
-    root = data_root(sf)
+def test_matches_sql(spark, name, tables):
+    root, views = tables
     df = QUERIES[name](spark, root)
-    cols, expected = duck(root, ORACLE_SQL[name])
+    cols, expected = duck(root, {**ORACLE_SQL, **FACT_SQL}[name], views)
     assert cols == df.columns
     assert_same_multiset(rows_of(df), expected)

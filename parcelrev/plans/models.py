@@ -88,7 +88,10 @@ def weight_estimate_model(spark: SparkSession, root: str) -> DataFrame:
 # --- shared: lanes and seller history -------------------------------------------
 
 def _with_lane(spark: SparkSession, root: str, shipments: DataFrame) -> DataFrame:
-    geo = E.geo_dimension(read_input(spark, root, "geo"))
+    # One row for each pincode, so that a shipment keeps one row.
+    places = read_input(spark, root, "geo").groupBy("pincode").agg(
+        *(F.min(c).alias(c) for c in ("city", "state", "zone")))
+    geo = E.geo_dimension(places)
     df = E.attach_source_geo(E.attach_destination_geo(shipments, geo, None), geo, None)
     return df.withColumn("lane", F.concat_ws(">", F.coalesce("source_state", F.lit("?")),
                                              F.coalesce("destination_state", F.lit("?"))))
@@ -127,8 +130,10 @@ def _rto_frame(spark: SparkSession, root: str) -> DataFrame:
     outbound = shipments.where(stype.isin("forward", "approved_rto", "unapproved_rto"))
     returned = (stype.contains("rto") | (F.col("shipment_current_status") == "rto_complete")
                 | F.col("rto_create_datetime").isNotNull())
+    delivered = (F.lower("shipment_current_status") == "delivered") | F.col("shipment_delivered_at_datetime").isNotNull()
     df = outbound.withColumns({
-        "label": F.when(returned, 1.0).otherwise(0.0),
+        # A parcel still on its way has no outcome to learn from.
+        "label": F.when(returned, 1.0).when(delivered, 0.0),
         "payment": F.upper(F.col("payment_type")),
         "log_value": F.log1p(F.greatest(F.col("shipment_value").cast("double"), F.lit(0.0))),
     })
@@ -142,7 +147,7 @@ def _rto_fit(train: DataFrame, frame: DataFrame):
 
 def evaluate_rto_risk(spark: SparkSession, root: str) -> dict:
     """Held-out area under the ROC curve (0.5 is a coin flip)."""
-    frame = _rto_frame(spark, root)
+    frame = _rto_frame(spark, root).where(F.col("label").isNotNull())
     held = L.holdout_flag("vendor_tracking_id")
     encoded, stages = _rto_fit(frame.where(~held), frame)
     model = _classifier(stages, encoded.where(~held))
@@ -154,8 +159,8 @@ def evaluate_rto_risk(spark: SparkSession, root: str) -> dict:
 def rto_risk_model(spark: SparkSession, root: str) -> DataFrame:
     """Return-to-origin probability of every forward shipment."""
     frame = _rto_frame(spark, root)
-    encoded, stages = _rto_fit(frame, frame)
-    model = _classifier(stages, encoded)
+    encoded, stages = _rto_fit(frame.where(F.col("label").isNotNull()), frame)
+    model = _classifier(stages, encoded.where(F.col("label").isNotNull()))
     forward = encoded.where(F.col("shipment_type") == "forward")
     return _probability(model.transform(forward), "rto_probability").select(
         "vendor_tracking_id", "seller_id", "lane", "rto_probability")
@@ -169,7 +174,7 @@ DELAY_CATEGORICAL = ("fin_zone", "lzn_flag", "shipment_priority_flag", "shipment
 
 def _delay_frame(spark: SparkSession, root: str) -> DataFrame:
     shipments = eligible_shipments(read_input(spark, root, "shipments"))
-    profiles = read_input(spark, root, "weight_profiles")
+    profiles = latest_weight_profile(read_input(spark, root, "weight_profiles"))
     df = E.attach_weight(shipments, profiles)
     df = df.withColumns({
         "billable_weight_grams": A.billable_grams(),

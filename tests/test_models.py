@@ -3,6 +3,7 @@
 import pytest
 
 from compare import data_root
+from parcelrev.operators.shipments import eligible_shipments
 from parcelrev.plans import models
 
 
@@ -34,3 +35,8 @@ def test_model_outputs_cover_their_shipments(spark, root):
     risk = models.rto_risk_model(spark, root)
     assert risk.where("rto_probability < 0 OR rto_probability > 1").count() == 0
     assert risk.count() > 0
+
+
+def test_every_shipment_gets_one_delay_prediction(spark, root):
+    shipments = eligible_shipments(spark.read.parquet(f"{root}/shipments.parquet"))
+    assert models.delivery_delay_model(spark, root).count() == shipments.count()

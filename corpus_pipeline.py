@@ -24,10 +24,17 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of each group of similar documents, keep the one with the smallest id."""
-    groups = jaccard_join.similar_documents(docs.select("doc_id", "text"))
-    extra = groups.where(F.col("component_id") != F.col("doc_id")).select("doc_id").distinct()
-    return docs.join(bounded_broadcast(stored(extra, "near-duplicates")), "doc_id", "left_anti").select(*docs.columns)
+    """Of each group of similar documents, keep one row: the one with the smallest id, null ids last.
+
+    Groups are found on a number of each row, so ids may repeat or be null. Texts without
+    words are similar to nothing and stay.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = stored(jaccard_join.similar_documents(rows, key="_row").join(rows.select("_row", "doc_id"), "_row"), "groups")
+    first = F.min_by("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = groups.groupBy("component_id").agg(first.alias("_row"))
+    extra = groups.select("_row").join(kept, "_row", "left_anti")
+    return rows.join(bounded_broadcast(stored(extra, "near-duplicates")), "_row", "left_anti").select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -3,8 +3,9 @@
 Pages of a host mostly share a template. Each page first picks the container that seems
 to hold its article, by the amount of text outside links, menus and the like. The picks,
 as paths of tags and classes without their numbers, are counted per host, and every page is
-then read again from the container at its host's winning path. A page without that path,
-or with less than a quarter of its own pick's text there, keeps its own pick.
+then read again from the container at its host's winning path, if that is narrower than its
+own pick. No choice leaves out more than a short line of text: what is neither links nor
+marked as a menu, an advertisement and the like is part of the article.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ ASIDE_WORDS = {"ad", "ads", "advert", "advertisement", "alert", "banner", "bread
                "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related",
                "replies", "respond", "search", "share", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget"}
 WORD = re.compile(r"[a-z]+")
+# Less text than this outside links, such as a greeting or a date, may stand beside the article.
+SHORT_LINE = 40
 ROOT = 0
 
 
@@ -65,7 +68,7 @@ class Page(HTMLParser):
 
     def _add(self, text: str) -> None:
         self.pieces.append(text)
-        self.weight.append(self.weight[-1] + (0 if self.link else len(text)))
+        self.weight.append(self.weight[-1] + (0 if self.link else len(" ".join(text.split()))))
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in INLINE:
@@ -120,22 +123,27 @@ class Page(HTMLParser):
         _, _, first, end, _, _ = self.containers[at]
         return self.weight[end] - self.weight[first]
 
+    def whole(self, chosen: list[int]) -> bool:
+        """Whether at most a short line of the page's text lies outside the chosen containers."""
+        return self.score(ROOT) - sum(map(self.score, chosen)) < SHORT_LINE
+
     def article(self) -> int:
-        """The innermost container with most of the text and the main heading, or an article element."""
+        """The innermost container with the whole text and the main heading, or an article element."""
         best = ROOT
         for at in range(1, len(self.containers)):
             parent, _, _, _, article, heading = self.containers[at]
             if parent == best and not self.containers[best][4]:
                 share = 0.5 if article else 0.8
-                if self.score(at) >= share * self.score(best) and (heading or article or not self.containers[best][5]):
+                if (self.whole([at]) and 0 < self.score(at) >= share * self.score(best)
+                        and (heading or article or not self.containers[best][5])):
                     best = at
         return best
 
     def text(self, winner: bytes | None = None) -> str:
-        """Text of the containers at the path ``winner``, or of the page's own pick if they hold too little."""
+        """Text of the containers at the path ``winner``, or of the page's own pick unless they are narrower and whole."""
         own = self.article()
         chosen = [at for at in range(len(self.containers)) if winner is not None and self.containers[at][1] == winner]
-        if sum(map(self.score, chosen)) * 4 < self.score(own) or not chosen:
+        if not chosen or not self.whole(chosen) or not 0 < sum(map(self.score, chosen)) < self.score(own):
             chosen = [own]
         return " ".join(" ".join("".join(self.pieces[a:b]) for _, _, a, b, _, _ in map(self.containers.__getitem__, chosen)).split())
 

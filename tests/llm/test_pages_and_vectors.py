@@ -59,6 +59,19 @@ def test_main_text_leaves_the_rest_of_the_page_out(spark):
     assert html_text.main_text(spark.createDataFrame([], PAGES)).count() == 0
 
 
+def test_main_text_keeps_what_stands_beside_the_article(spark):
+    lead, story = "A lead paragraph that sums up what happened today.", "The story goes on for a while. " * 12
+    usual = f"<body><nav>menu</nav><article><h1>Head</h1><p>{story}</p></article></body>"
+    bodies = [usual] * 4 + [
+        f"<body><article><h1>Head</h1><p>{story[:120]}</p></article><div><p>{story}</p></div></body>",
+        f"<body><p>{lead}</p><article><h1>Head</h1><p>{story}</p></article></body>",
+        f"<body><p>{lead}</p><div><h1>Head</h1><p>{story}</p></div></body>"]
+    rows = [(i, "http://h.org/x", html) for i, html in enumerate(bodies)]
+    out = {r.page_id: r.main_text for r in html_text.main_text(spark.createDataFrame(rows, PAGES)).collect()}
+    story, start = story.strip(), story[:120].strip()
+    assert [out[i] for i in range(7)] == [f"Head {story}"] * 4 + [f"Head {start} {story}"] + [f"{lead} Head {story}"] * 2
+
+
 def neighbours(spark, rows, **options):
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     return vector_search.nearest_neighbours(frame, F.col("vec_id") % 10 == 0, **options).collect()

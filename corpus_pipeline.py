@@ -17,8 +17,14 @@ from parcelrev.operators.dimensions import bounded_broadcast
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents whose language is unknown or ambiguous; the model learns from their labels."""
-    found = docs.withColumn("_language", language_id.language_of(F.col("text"), language_id.train(docs)))
+    """Drop documents whose language is unknown or ambiguous; the model learns from their labels.
+
+    Without any label no language can be told, and every document stays.
+    """
+    model = language_id.train(docs)
+    if not model.languages:
+        return docs
+    found = docs.withColumn("_language", language_id.language_of(F.col("text"), model))
     keep = (F.col("_language.lang") != language_id.UNKNOWN) & ~F.col("_language.ambiguous")
     return found.where(keep).select(*docs.columns)
 

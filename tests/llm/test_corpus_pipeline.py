@@ -16,3 +16,8 @@ def test_one_row_of_each_group_of_similar_documents_stays(spark):
     assert out.columns == docs.columns
     assert sorted(((r.doc_id, r.text) for r in out.collect()), key=str) == sorted(
         [(1, a), (7, b), (3, c), (0, d), (None, None), (9, "")], key=str)
+
+
+def test_documents_without_any_language_label_stay(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, "etwas Text", None), (3, None, None)], DOCS)
+    assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [1, 2, 3]

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from parcelrev.llm import benchmark_overlap as overlap
 from parcelrev.llm import (
+    dataset_manifest,
+    exact_search,
     html_text,
     jaccard_join,
     language_id,
@@ -14,6 +16,7 @@ from parcelrev.llm import (
     personal_data,
     secret_scan,
     sharding,
+    source_divergence,
     vector_search,
     web_archive,
 )
@@ -98,3 +101,28 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page and its length."""
     return html_text.main_text(read_table(spark, root, "pages")).select(
         "page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def manifest_of_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's proof in a manifest by language, checked against a copy with some texts tampered with.
+
+    Where 3 divides the checksum of the id, the copy has its capital letters A-Z turned into small ones.
+    """
+    docs = read_table(spark, root, "documents")
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    tampered = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0,
+                      F.translate("text", capitals, capitals.lower())).otherwise(F.col("text"))
+    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    return dataset_manifest.proofs(
+        docs, key="doc_id", group="lang", leaf=dataset_manifest.digest(*fields, F.col("text")),
+        found=dataset_manifest.digest(*fields, tampered)).withColumnRenamed("proof", "proof_sha256")
+
+
+def divergence_of_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and each source's most telling words."""
+    return source_divergence.source_divergence(read_table(spark, root, "documents"))
+
+
+def largest_inner_products(spark: SparkSession, root: str) -> DataFrame:
+    """The five vectors with the largest inner products for every fiftieth one, searched exactly among all rows."""
+    return exact_search.largest_products(read_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)

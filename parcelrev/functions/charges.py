@@ -113,6 +113,20 @@ def charge_columns(policy: RevenuePolicy = DEFAULT_POLICY) -> dict:
     return {name: col.cast(CHARGE) for name, col in charges.items()}
 
 
+# What a seller is billed for a shipment. The other charges repeat parts of these.
+BILLED_CHARGES = (
+    "forward_revenue", "rto_revenue", "rvp_revenue", "cod_revenue", "pos_revenue", "priority_shipment_revenue",
+    "first_mile_revenue", "risk_surcharge", "return_processing_charges", "handover_revenue_3pl",
+)
+
+
+def billed_amount() -> Column:
+    """The billed charges of a row less its replacement discount; an unknown amount counts as 0."""
+    def known(name: str) -> Column:
+        return F.coalesce(_col(name), F.lit(0).cast(CHARGE))
+    return sum((known(name) for name in BILLED_CHARGES[1:]), known(BILLED_CHARGES[0])) - known("replacement_discount")
+
+
 def first_mile_flag(policy: RevenuePolicy = DEFAULT_POLICY) -> Column:
     """Seller-day volume tier label for eligible pickups, else 'NOT_APPLICABLE'.
 

@@ -131,12 +131,13 @@ def rate_card_dimension(rate_card: DataFrame, max_broadcast_rows: int = 1_000_00
 
 
 def match_rate_card(df: DataFrame, rate_card: DataFrame, policy: RevenuePolicy = DEFAULT_POLICY,
-                    max_broadcast_rows: int | None = 1_000_000) -> DataFrame:
+                    max_broadcast_rows: int | None = 1_000_000, also_by: tuple[str, ...] = ()) -> DataFrame:
     """Match each enriched shipment to every card row of its zone, month and slab.
 
     SLA is deliberately not a key: a cell with several SLA bands yields one row
     per band, and each pricing rule decides per row whether its band applies.
-    A miss keeps the shipment with all card columns NULL. Pass
+    A miss keeps the shipment with all card columns NULL. ``also_by`` names
+    further columns that both sides have and that must agree. Pass
     ``max_broadcast_rows=None`` when the card already went through
     :func:`rate_card_dimension`.
     """
@@ -146,8 +147,9 @@ def match_rate_card(df: DataFrame, rate_card: DataFrame, policy: RevenuePolicy =
         priced["pricing_zone"] == card["lzn"],
         priced["actual_month"] == card["rate_card_month"],
         priced["weight_bucket_min"] == card["weight_bucket_min"],
+        *(priced[name] == card[name] for name in also_by),
     ]
-    return priced.join(card, cond, "left").drop(card["weight_bucket_min"])
+    return priced.join(card, cond, "left").drop(card["weight_bucket_min"], *(card[name] for name in also_by))
 
 
 def seller_daily_volume(shipments: DataFrame, policy: RevenuePolicy = DEFAULT_POLICY) -> DataFrame:

@@ -100,7 +100,6 @@ SELECT e.vendor_tracking_id, e.shipment_type, v.pincode AS source_pincode,
 FROM ({ELIGIBLE}) e LEFT JOIN geo v ON {_SRC_KEY} = v.pincode
 """
 
-_METROS = "('AHMEDABAD', 'BANGALORE', 'CHENNAI', 'HYDERABAD', 'KOLKATA', 'MUMBAI', 'NEW DELHI', 'PUNE')"
 _ZONED = f"""
 SELECT e.vendor_tracking_id, v.city AS source_city, u.city AS destination_city,
        u.state AS destination_state, u.zone AS destination_zone, v.state AS source_state, {SLA} AS sla,
@@ -109,29 +108,6 @@ FROM ({ELIGIBLE}) e
 LEFT JOIN geo u ON {_DEST_KEY} = u.pincode
 LEFT JOIN geo v ON {_SRC_KEY} = v.pincode
 """
-_ZONE = f"""
-CASE WHEN fin_zone = 'INTRACITY' THEN 'LOCAL'
-     WHEN fin_zone IN ('Missing', 'INTRAZONE') THEN 'ZONAL'
-     WHEN source_city IN {_METROS} AND destination_city IN {_METROS} AND source_city <> destination_city
-         THEN CASE WHEN sla < 4 THEN 'METRO_EXPRESS' ELSE 'METRO_NONEXPRESS' END
-     WHEN destination_state IN ('ARUNACHAL PRADESH', 'ASSAM', 'JAMMU AND KASHMIR', 'MANIPUR', 'MEGHALAYA',
-                                'MIZORAM', 'NAGALAND', 'SIKKIM', 'TRIPURA') THEN 'JK_NE'
-     WHEN lzn_flag = 'ROI' AND destination_zone IN ('SOUTH', 'WEST')
-         THEN CASE WHEN sla < 4 THEN 'ROI_EXPRESS' ELSE 'ROI_STANDARD' END
-     ELSE 'ROI_BLENDED' END
-"""
-
-PRICING_ZONE_SQL = f"""
-SELECT vendor_tracking_id, source_city, destination_city, destination_state, destination_zone, sla,
-       {_ZONE} AS pricing_zone
-FROM ({_ZONED})
-"""
-
-SLA_DISTRIBUTION_BY_ZONE_SQL = f"""
-SELECT pricing_zone, sla, count(*) AS rows, count(DISTINCT vendor_tracking_id) AS shipments
-FROM ({PRICING_ZONE_SQL}) GROUP BY 1, 2
-"""
-
 LANE_VOLUME_MATRIX_SQL = f"""
 SELECT source_state, destination_state, count(*) AS rows, count(DISTINCT vendor_tracking_id) AS shipments
 FROM ({_ZONED}) GROUP BY 1, 2
@@ -211,7 +187,6 @@ ORACLE_SQL = {
     "weight_slab": WEIGHT_SLAB_SQL,
     "value_band": VALUE_BAND_SQL,
     "sla_bucket": SLA_BUCKET_SQL,
-    "pricing_zone": PRICING_ZONE_SQL,
     "attach_weight": ATTACH_WEIGHT_SQL,
     "attach_air_flag": ATTACH_AIR_FLAG_SQL,
     "attach_destination_geo": ATTACH_DESTINATION_GEO_SQL,
@@ -219,7 +194,6 @@ ORACLE_SQL = {
     "seller_daily_volume": SELLER_DAILY_VOLUME_SQL,
     "attach_seller_volume": ATTACH_SELLER_VOLUME_SQL,
     "latest_weight_profile": LATEST_WEIGHT_PROFILE_SQL,
-    "sla_distribution_by_zone": SLA_DISTRIBUTION_BY_ZONE_SQL,
     "lane_volume_matrix": LANE_VOLUME_MATRIX_SQL,
     "first_mile_tier_daily": FIRST_MILE_TIER_DAILY_SQL,
     "shipment_validation_report": """
@@ -267,6 +241,8 @@ ORACLE_SQL = {
 # Over the input tables and a view ``fact`` that holds the revenue fact.
 FACT_SQL = {
     "revenue_fact_by_dispatch_month": "SELECT *, CAST(shipment_dispatch_date_key // 100 AS INTEGER) AS dispatch_month FROM fact",
+    # Over the view ``zones``, every eligible row with its pricing zone and transit time.
+    "sla_distribution_by_zone": "SELECT pricing_zone, sla, count(*) AS rows, count(DISTINCT vendor_tracking_id) AS shipments FROM zones GROUP BY 1, 2",
     "zone_delivery_revenue": f"SELECT lzn, {_sum('delivery_revenue')}, count(*) AS fact_rows FROM fact GROUP BY lzn",
     "monthly_revenue_by_zone": ("SELECT lzn, CAST(shipment_dispatch_date_key // 100 AS INTEGER) AS dispatch_month, "
         + ", ".join(_sum(c) for c in ("forward_revenue", "rto_revenue", "cod_revenue",

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from parcelrev.operators.shipments import eligible_shipments
 from parcelrev.plans import steps
-from parcelrev.plans.revenue import RevenueInputs, fact_from_parts, matched_parts
+from parcelrev.plans.revenue import (REVENUE_INPUTS, RevenueInputs, catalog_inputs, fact_from_parts, matched_parts,
+                                     revenue_fact)
 from parcelrev.policy import DEFAULT_POLICY, RevenuePolicy
-from parcelrev.schemas import FACT_COLUMNS
+from parcelrev.schemas import FACT_COLUMNS, FACT_KEYS, REPORT_SUM
 from parcelrev.session import work_dir
 from parcelrev.sources.sinks import overwrite_fact as write_fact
 from parcelrev.sources.sinks import (committed_versions, read_fact, read_snapshot, read_version,
@@ -23,6 +24,30 @@ def overwrite_fact(spark: SparkSession, root: str, target: str | None = None) ->
     return read_fact(spark, target)
 
 
+def control_totals(fact: DataFrame) -> DataFrame:
+    """Per measure of a stored fact: its total, the rows where it is neither NULL nor 0, and all rows.
+
+    One pass adds everything up; the measures then become rows.
+    """
+    measures = [name for name in FACT_COLUMNS if name not in FACT_KEYS]
+    totals = fact.agg(F.count(F.lit(1)).alias("fact_rows"), F.array(*(
+        F.struct(F.lit(name).alias("measure"), F.sum(name).cast(REPORT_SUM).alias("total"),
+                 F.count_if(F.col(name) != 0).alias("nonzero_rows")) for name in measures)).alias("totals"))
+    return totals.select(F.inline("totals"), "fact_rows")
+
+
+def refresh_catalog_fact(spark: SparkSession, tables: dict[str, str] | None = None,
+                         target: str = "revenue_fact") -> DataFrame:
+    """Run the revenue job on catalog tables: replace ``target`` and return its control totals.
+
+    ``tables`` maps an input's name to the name of its table where the two differ. The totals are
+    read from the stored table, so they tell what its readers see.
+    """
+    names = {name: name for name in REVENUE_INPUTS} | (tables or {})
+    write_fact(revenue_fact(catalog_inputs(spark, names)), target)
+    return control_totals(read_fact(spark, target))
+
+
 def with_dispatch_month(fact: DataFrame) -> DataFrame:
     """The fact with ``dispatch_month`` (yyyyMM of the dispatch date key) appended."""
     return fact.select(*FACT_COLUMNS,

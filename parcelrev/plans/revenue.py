@@ -19,19 +19,23 @@ Shuffle layout, chosen so the big data moves as little as possible:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelrev.operators import enrich as E
-from parcelrev.operators.fact import priced_with_keys, rollup_fact
+from parcelrev.operators.fact import price_rows, priced_with_keys, rollup_fact
 from parcelrev.operators.shipments import eligible_shipments
 from parcelrev.policy import DEFAULT_POLICY, RevenuePolicy
 from parcelrev.schemas import INPUT_SCHEMAS, REVENUE_SHIPMENT_COLUMNS
 from parcelrev.sources.tables import read_input, scan_source
 
 
+REVENUE_INPUTS = ("shipments", "weight_profiles", "shipment_routes", "geo", "rate_card")
+
+
 @dataclass(frozen=True)
 class RevenueInputs:
     shipments: DataFrame
@@ -59,7 +63,7 @@ def catalog_inputs(spark: SparkSession, tables: dict[str, str]) -> RevenueInputs
                "weight_profiles": ["vendor_tracking_id", "shipment_dead_weight", "volumetric_weight"]}
     return RevenueInputs(**{
         name: scan_source(spark, tables[name], INPUT_SCHEMAS[name], columns.get(name))
-        for name in ("shipments", "weight_profiles", "shipment_routes", "geo", "rate_card")})
+        for name in REVENUE_INPUTS})
 
 
 def enriched_parts(inputs: RevenueInputs, policy: RevenuePolicy = DEFAULT_POLICY,
@@ -132,6 +136,17 @@ def priced_rows(inputs: RevenueInputs, policy: RevenuePolicy = DEFAULT_POLICY) -
     return priced_with_keys(normal, policy).unionByName(priced_with_keys(heavy, policy))
 
 
+def priced_by_shipment(inputs: RevenueInputs, summarise: Callable[[DataFrame], DataFrame],
+                       policy: RevenuePolicy = DEFAULT_POLICY, only_ids: DataFrame | None = None) -> DataFrame:
+    """``summarise`` applied to all priced rows, for summaries grouped by tracking id and whatever else.
+
+    Each part is summarised on its own: no tracking id is in both, and the
+    first part's rows lie together by tracking id already.
+    """
+    normal, heavy = matched_parts(inputs, policy, only_ids=only_ids)
+    return summarise(price_rows(normal, policy)).unionByName(summarise(price_rows(heavy, policy)))
+
+
 def fact_from_parts(normal: DataFrame, heavy: DataFrame, policy: RevenuePolicy = DEFAULT_POLICY) -> DataFrame:
     """Roll up each matched part on its own and union the two facts.
 

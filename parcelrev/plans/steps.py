@@ -16,8 +16,8 @@ from parcelrev.functions import keys as K
 from parcelrev.functions.charges import charge_columns
 from parcelrev.operators import enrich as E
 from parcelrev.operators import shipments as S
-from parcelrev.operators.fact import rto_revenue_total_term, vas_revenue_term
-from parcelrev.plans.revenue import enriched_shipments, load_inputs, priced_rows
+from parcelrev.operators.fact import priced_with_keys, rto_revenue_total_term, vas_revenue_term
+from parcelrev.plans.revenue import enriched_shipments, load_inputs, matched_parts, priced_rows
 from parcelrev.plans.revenue import revenue_fact as fact_of_inputs
 from parcelrev.schemas import CHARGE_SUM, FACT_KEYS
 from parcelrev.sources.tables import read_input, revenue_shipments
@@ -200,8 +200,10 @@ handover_revenue_3pl = _charge("handover_revenue_3pl")
 
 def _composite(name: str, term):
     def query(spark: SparkSession, root: str) -> DataFrame:
-        return (priced(spark, root).groupBy(*FACT_KEYS)
-                .agg(F.sum(term()).cast(CHARGE_SUM).alias(name)))
+        # Both parts are rolled up on their own, as no tracking id is in both.
+        normal, heavy = (priced_with_keys(part).groupBy(*FACT_KEYS).agg(F.sum(term()).cast(CHARGE_SUM).alias(name))
+                         for part in matched_parts(load_inputs(spark, root)))
+        return normal.unionByName(heavy)
     query.__name__ = name
     return query
 

@@ -29,8 +29,10 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parcelrev.schemas import FACT_COLUMNS
+from parcelrev.sources.tables import table_detail
 
 SNAPSHOTS = "_snapshots"
 COMMITS = "_commits"
@@ -104,36 +106,44 @@ def _is_path(target: str) -> bool:
     return "/" in target or ":" in target
 
 
+SNAPSHOT_FORMATS = ("parquet", "orc", "json", "csv")
+
+
 def overwrite_fact(df: DataFrame, target: str) -> None:
     """Replace the whole fact at ``target`` with ``df``, columns bound by position.
 
     A path gets a new committed snapshot. So does a catalog table: it is an external
     table over a snapshot folder, and only once a new snapshot is complete does one
     metadata change point the table to it. A write that fails leaves the old rows in place.
-    A table of that name whose files this function did not write keeps its own location as
-    the parent of the new snapshots; its old files stay until its owner removes them.
+
+    A table that exists keeps its format and its column names and types: the fact's first
+    column goes into its first column, and so on. Its own folder becomes the parent of the new
+    snapshots, and its old files stay until its owner removes them. A partitioned table, or one
+    of a format that Spark can't write to a folder alone, is overwritten in place.
     """
     ordered = df.select(*FACT_COLUMNS)
     if _is_path(target):
         write_snapshot(ordered, target)
         return
     spark = df.sparkSession
-    exists = spark.catalog.tableExists(target)
-    folder = write_snapshot(ordered, _table_root(spark, target, exists))
-    if exists:
-        spark.sql(f"ALTER TABLE {target} SET LOCATION '{folder}'")
-        spark.catalog.refreshTable(target)
-    else:
+    if not spark.catalog.tableExists(target):
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        folder = write_snapshot(ordered, f"{warehouse}/{target.replace('.', '/')}-{uuid.uuid4().hex[:8]}")
         spark.catalog.createTable(target, path=folder, source="parquet", schema=ordered.schema)
-
-
-def _table_root(spark: SparkSession, table: str, exists: bool) -> str:
-    """The folder that holds the snapshots of a catalog table."""
-    if exists:
-        rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").collect()
-        return rows[0]["data_type"].split(f"/{SNAPSHOTS}/")[0]
-    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    return f"{warehouse}/{table.replace('.', '/')}-{uuid.uuid4().hex[:8]}"
+        return
+    fields = spark.table(target).schema.fields
+    if len(fields) != len(FACT_COLUMNS):
+        raise ValueError(f"{target} has {len(fields)} columns, the fact has {len(FACT_COLUMNS)}")
+    bound = ordered.select(*(F.col(name).cast(field.dataType).alias(field.name)
+                             for name, field in zip(FACT_COLUMNS, fields, strict=True)))
+    kind = (table_detail(spark, target, "Provider") or "").lower()
+    if kind not in SNAPSHOT_FORMATS or any(column.isPartition for column in spark.catalog.listColumns(target)):
+        bound.write.insertInto(target, overwrite=True)
+        return
+    root = table_detail(spark, target, "Location").split(f"/{SNAPSHOTS}/")[0]
+    folder = write_snapshot(bound, root, fmt=kind)
+    spark.sql(f"ALTER TABLE {target} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(target)
 
 
 def read_fact(spark: SparkSession, target: str) -> DataFrame:

@@ -11,7 +11,8 @@ import pytest
 from compare import data_root, duck
 from parcelrev.operators.components import connected_components
 from parcelrev.plans import approximate, steps
-from parcelrev.plans.oracle import ELIGIBLE, PRICING_ZONE_SQL
+from parcelrev.plans import steps
+from parcelrev.plans.oracle import ELIGIBLE
 
 SCALES = ["sf0.01", "odd"]
 
@@ -33,7 +34,7 @@ def test_distinct_sellers_within_five_percent(spark, sf):
 def test_sla_quantiles_rank_within_one_percent(spark, sf):
     root = data_root(sf)
     got = approximate.approx_sla_quantiles_by_zone(spark, root).collect()
-    _, rows = duck(root, f"SELECT pricing_zone, sla FROM ({PRICING_ZONE_SQL}) WHERE sla IS NOT NULL")
+    rows = steps.pricing_zone(spark, root).where("sla IS NOT NULL").select("pricing_zone", "sla").collect()
     by_zone = defaultdict(list)
     for zone, sla in rows:
         by_zone[zone].append(sla)

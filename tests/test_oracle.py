@@ -11,7 +11,7 @@ QUERIES = {
         "scan_source", "assign_date_keys",
         "assign_time_keys", "assign_surrogate_keys", "eligible_shipments", "profiled_weight",
         "air_flag", "billing_month", "sla_days", "billable_weight", "weight_slab", "value_band",
-        "sla_bucket", "pricing_zone", "attach_weight", "attach_air_flag", "attach_destination_geo",
+        "sla_bucket", "attach_weight", "attach_air_flag", "attach_destination_geo",
         "attach_source_geo", "seller_daily_volume", "attach_seller_volume", "latest_weight_profile")},
     "revenue_fact_by_dispatch_month": outputs.revenue_fact_by_dispatch_month,
     **{name: getattr(reports, name) for name in (
@@ -28,11 +28,13 @@ QUERIES = {
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def tables(request, spark, tmp_path_factory):
-    """A folder of tables, and the revenue fact over them as the view ``fact``."""
+    """A folder of tables, with the revenue fact over them as the view ``fact`` and their pricing zones as ``zones``."""
     root = data_root(request.param)
     fact = str(tmp_path_factory.mktemp("fact") / "fact.parquet")
     steps.revenue_fact(spark, root).write.parquet(fact)
-    return root, {"fact": f"{fact}/*.parquet"}
+    zones = str(tmp_path_factory.mktemp("zones") / "zones.parquet")
+    steps.pricing_zone(spark, root).write.parquet(zones)
+    return root, {"fact": f"{fact}/*.parquet", "zones": f"{zones}/*.parquet"}
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))

@@ -142,3 +142,64 @@ def test_fact_delta_of_two_versions(spark, tmp_path):
     got = set(rows_of(outputs.fact_delta(spark, target)))
     assert got == _counter_delta(rows_of(small), rows_of(bigger))
     assert got
+
+
+@pytest.fixture
+def database(spark):
+    name = "fact_targets"
+    spark.sql(f"CREATE DATABASE {name}")
+    yield name
+    spark.sql(f"DROP DATABASE {name} CASCADE")
+
+
+@pytest.mark.parametrize("kind", ["USING orc", "USING parquet", "USING parquet PARTITIONED BY (c35)"])
+def test_existing_table_keeps_its_format_and_names(spark, database, kind):
+    fact = steps.revenue_fact(spark, data_root("sf0.001")).persist()
+    columns = ", ".join(f"c{i} {field.dataType.simpleString()}" for i, field in enumerate(FACT_SCHEMA.fields))
+    table = f"{database}.fact"
+    spark.sql(f"CREATE TABLE {table} ({columns}) {kind}")
+    fact.limit(3).write.insertInto(table)
+    for _ in range(2):
+        overwrite_fact(fact.select(*reversed(FACT_COLUMNS)), table)
+        stored = spark.table(table)
+        assert stored.columns == [f"c{i}" for i in range(36)]
+        assert_same_multiset(rows_of(stored), rows_of(fact))
+    assert f"{kind.split()[1]}" in spark.sql(f"SHOW CREATE TABLE {table}").first()[0]
+    fact.unpersist()
+
+
+def test_table_with_too_few_columns_is_refused(spark, database):
+    spark.sql(f"CREATE TABLE {database}.narrow (a INT) USING parquet")
+    with pytest.raises(ValueError, match="1 columns"):
+        overwrite_fact(steps.revenue_fact(spark, data_root("sf0.001")), f"{database}.narrow")
+
+
+def test_refresh_on_catalog_tables(spark, database):
+    root, inputs = data_root("sf0.001"), ("shipments", "weight_profiles", "shipment_routes", "geo", "rate_card")
+    for name in inputs:
+        spark.read.parquet(os.path.join(root, f"{name}.parquet")).write.saveAsTable(f"{database}.raw_{name}")
+    tables = {name: f"{database}.raw_{name}" for name in inputs}
+    fact = rows_of(steps.revenue_fact(spark, root))
+    for _ in range(2):
+        totals = outputs.refresh_catalog_fact(spark, tables, f"{database}.revenue_fact").collect()
+        assert_same_multiset(rows_of(spark.table(f"{database}.revenue_fact")), fact)
+    assert len(totals) == 15
+    for r in totals:
+        values = [row[FACT_COLUMNS.index(r.measure)] for row in fact]
+        known = [v for v in values if v is not None]
+        assert (r.total, r.nonzero_rows, r.fact_rows) == (sum(known), sum(v != 0 for v in known), len(fact))
+
+
+@pytest.mark.parametrize("change", [lambda df: df.drop("seller_id"), lambda df: df.withColumn("shipment_value", F.col("shipment_value").cast("double"))])
+@pytest.mark.parametrize("bad_first", [True, False])
+def test_one_bad_file_fails_the_scan(spark, tmp_path, change, bad_first):
+    path = str(tmp_path / "shipments.parquet")
+    raw = spark.read.parquet(os.path.join(data_root("sf0.001"), "shipments.parquet")).coalesce(1)
+    for at, name in enumerate(("a", "b")):
+        part = str(tmp_path / name)
+        (change(raw) if bad_first == (at == 0) else raw).write.parquet(part)
+        file = next(f for f in os.listdir(part) if f.endswith(".parquet"))
+        os.makedirs(path, exist_ok=True)
+        os.link(os.path.join(part, file), os.path.join(path, f"{name}.parquet"))
+    with pytest.raises(SchemaMismatch):
+        scan_source(spark, path, SHIPMENTS)

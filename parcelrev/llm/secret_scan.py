@@ -28,22 +28,30 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Rule:
-    """``pattern`` finds matches; those that ``keep`` does not match as a whole are dropped."""
+    """``pattern`` finds matches; those that ``keep`` does not match as a whole are dropped.
+
+    ``rest`` is what a match goes on with where it ends, such as the key below its header line.
+    """
 
     kind: str
     pattern: str
     keep: str = ""
     ignore_case: bool = False
+    rest: str = ""
 
 
 ASSIGNED = (r"(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?"
             r"[A-Za-z0-9+/_.=-]")
 
+# A key in lines of base64, to its footer if it has one. A dash ends it otherwise, so no text is searched twice.
+KEY_BODY = (r"(?:[A-Za-z0-9+/=\s:,.\\]|-(?!-))*-----END [A-Z ]*PRIVATE KEY-----"
+            r"|(?:(?:\s|\\[nr])*[A-Za-z0-9+/=]{16,})*")
+
 RULES = (
     Rule("assign", ASSIGNED + "+", ASSIGNED + "{6,}", ignore_case=True),
     Rule("access", r"AKIA[A-Z0-9]+", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", rest=KEY_BODY),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
 )
 
@@ -228,6 +236,7 @@ class Scanner:
         self.back_step = [cache(graph.move) for graph in self.back]
         self.keep = [re.compile((r.keep or r.pattern).encode(), re.IGNORECASE if r.ignore_case else 0)
                      for r in rules]
+        self.rest = [re.compile(r.rest.encode()) for r in rules]
         width = max(automaton.classes) + 1
         # One row for each state: the next row for each byte, then the rules whose match ended.
         rows = [[None] * 257 for _ in automaton.ended]
@@ -265,7 +274,8 @@ class Scanner:
                     start = self._start(i, data, end, last[i])
                     last[i] = end
                     if self.keep[i].fullmatch(data, start, end):
-                        found.append((start, i, end))
+                        last[i] = self.rest[i].match(data, end).end()
+                        found.append((start, i, last[i]))
         found.sort()
         points, at, spans = 0, 0, []
         for start, i, end in found:
@@ -297,22 +307,23 @@ def secret_spans(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
     return scan(text)
 
 
+def without_spans(text: str, spans: list[dict]) -> str:
+    """``text`` with each span replaced by its kind in brackets; of overlapping spans, the first names them."""
+    out, at = [], 0
+    for span in spans:
+        if span["start"] >= at:
+            out += text[at:span["start"]], "[", span["kind"], "]"
+        at = max(at, span["end"])
+    return "".join([*out, text[at:]])
+
+
 def redacted(text: Column, spans: Column) -> Column:
-    """``text`` with each span replaced by its kind in brackets; overlapping spans merge.
+    """``text`` with each span replaced by its kind in brackets, in time that grows with its length alone.
 
-    ``spans`` are sorted by start, as :func:`secret_spans` returns them.
+    ``spans`` are sorted by start, as :func:`secret_spans` returns them. A text without spans, or null, stays.
     """
-    start = F.struct(F.lit("").alias("out"), F.lit(0).cast("long").alias("at"))
-
-    def put(done: Column, span: Column) -> Column:
-        clear = F.substring(text, (done["at"] + 1).cast("int"), (span["start"] - done["at"]).cast("int"))
-        label = F.concat(F.lit("["), span["kind"], F.lit("]"))
-        return F.struct(
-            F.when(span["start"] >= done["at"], F.concat(done["out"], clear, label))
-            .otherwise(done["out"]).alias("out"),
-            F.greatest(done["at"], span["end"]).alias("at"))
-
-    whole = F.aggregate(spans, start, put,
-                        lambda done: F.concat(done["out"], F.substring(text, (done["at"] + 1).cast("int"),
-                                                                       F.lit(2 ** 31 - 1))))
-    return F.when(F.size(spans) > 0, whole).otherwise(text)
+    @F.pandas_udf("string")
+    def put(texts: pd.Series, found: pd.Series) -> pd.Series:
+        return pd.Series([None if t is None else without_spans(t, s) for t, s in zip(texts, found, strict=True)], dtype=object)
+
+    return F.coalesce(put(F.when(F.size(spans) > 0, text), spans), text)

@@ -11,7 +11,6 @@ import pytest
 from compare import data_root, duck
 from parcelrev.operators.components import connected_components
 from parcelrev.plans import approximate, steps
-from parcelrev.plans import steps
 from parcelrev.plans.oracle import ELIGIBLE
 
 SCALES = ["sf0.01", "odd"]

@@ -5,6 +5,7 @@ import hashlib
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from parcelrev.llm import html_text, vector_search, web_archive
@@ -59,6 +60,22 @@ def test_main_text_leaves_the_rest_of_the_page_out(spark):
     assert html_text.main_text(spark.createDataFrame([], PAGES)).count() == 0
 
 
+STORY = "<h1>Storm</h1><p>The storm came at night and took the roof of the old mill.</p>"
+TOLD = "Storm The storm came at night and took the roof of the old mill."
+
+
+@pytest.mark.parametrize("body, text", [
+    (f'<div class="content has-sidebar">{STORY}</div>', TOLD), (f'<div class="page no-sidebar">{STORY}</div>', TOLD),
+    (f'<div class="post comments-open">{STORY}</div>', TOLD), (f'<article>{STORY}<div class="search-history">It was old.</div></article>', f"{TOLD} It was old."),
+    (f'<div class="widget">{STORY}</div><p>More news follows.</p>', f"{TOLD} More news follows."),
+    (f'<ul class="menu"><li>Home<li>Sport</ul>{STORY}', TOLD), (f'<p class="cookie-notice">We use cookies.{STORY}', TOLD),
+    (f'<article>{STORY}<ol class="comments"><li>{"I saw it too. " * 20}</ol></article>', TOLD),
+    (f'<ul><li class="ad">Buy now<li>One<li>Two</ul>{STORY}', f"One Two {TOLD}"), (f'<hr class="ad"><div id="site-footer">Imprint</div>{STORY}', TOLD),
+])
+def test_names_mark_what_is_not_the_article(body, text):
+    assert html_text.read_page(f"<html><body>{body}</body></html>").text() == text
+
+
 def test_main_text_keeps_what_stands_beside_the_article(spark):
     lead, story = "A lead paragraph that sums up what happened today.", "The story goes on for a while. " * 12
     usual = f"<body><nav>menu</nav><article><h1>Head</h1><p>{story}</p></article></body>"

@@ -58,12 +58,15 @@ def aside_names(values: dict) -> set[str]:
 
 
 def read_page(html: str | None) -> Page:
-    """The page, where a name alone never leaves out most of the text, unless it is that of reader comments."""
+    """The page, where a name alone never leaves out most of the text if nothing else looks like the article.
+
+    Reader comments stay out, however long they are.
+    """
     trusted: set[int] = set()
     while True:
         page = Page(html, trusted)
         most = max(page.left_out, key=page.left_out.get, default=None)
-        if most is None or 2 * page.left_out[most] <= page.weight[-1] + sum(page.left_out.values()):
+        if most is None or any(article or heading for *_, article, heading in page.containers) or 2 * page.left_out[most] <= page.weight[-1] + sum(page.left_out.values()):
             return page
         trusted.add(most)
 

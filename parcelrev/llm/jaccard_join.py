@@ -141,15 +141,13 @@ def components(edges: DataFrame) -> DataFrame:
 def _clusters(shared: DataFrame, order: int, percent: int) -> DataFrame:
     """``(node, cluster)`` of the nodes that share a prefix shingle within their old ``cluster``.
 
-    ``shared`` has each node's shared shingles; its ``n - own`` others come first in every order. Two sets
-    need ``percent * (a + b) / (100 + percent)`` common shingles. What follows a common shingle in the
-    smaller set must suffice for that with a partner at least as large, so a group where no member has
-    enough left holds no link.
+    ``shared`` has each node's shared shingles with their places in each order, ``at``. Two sets
+    need ``percent * (a + b) / (100 + percent)`` common shingles. What follows a common shingle in
+    the smaller set must suffice for that with a partner at least as large, so a group where no
+    member has enough left holds no link.
     """
-    rank = F.row_number().over(Window.partitionBy("node").orderBy("texts", F.xxhash64("shingle", F.lit(order))))
-    at = F.col("n") - F.col("own") + rank - 1
     enough = (100 + percent) * (F.col("n") - F.col("at")) >= 2 * percent * F.col("n")
-    postings = stored(shared.withColumn("at", at).where(F.col("at") <= F.col("n") - F.ceil(percent * F.col("n") / 100))
+    postings = stored(shared.withColumn("at", F.col("at")[order]).where(F.col("at") <= F.col("n") - F.ceil(percent * F.col("n") / 100))
                       .select("node", F.xxhash64("shingle", "cluster").alias("group"), enough.alias("enough")), "prefixes")
     hubs = postings.groupBy("group").agg(F.min("node").alias("hub"), F.max("enough").alias("possible")).where("possible")
     edges = postings.join(hubs, "group").where("node != hub").select("node", "hub").distinct()
@@ -237,12 +235,16 @@ def similar_documents(docs: DataFrame, percent: int = 75, orders: int = 2, key:
     same = docs["key"].eqNullSafe(F.col("w.key")) & (docs["print"] == F.col("w.print"))
     texts = docs.join(bounded_broadcast(alone), same).select("node", "text")
     found = shared_shingles(texts, first.agg(F.sum("n")).first()[0] or 0)
-    own = F.count(F.lit(1)).over(Window.partitionBy("node"))
-    shared = stored(found.join(bounded_broadcast(first.select("node", "n")), "node").withColumn("own", own)
-                    .where(100 * F.col("own") >= percent * F.col("n")), "shared-shingles")
-
-    clusters = _clusters(shared.withColumn("cluster", F.lit(0)), 1, percent)
-    for order in range(2, orders + 1):
+    # Shingles that no other text has come first in every order, then rare ones.
+    node = Window.partitionBy("node")
+    places = [F.row_number().over(node.orderBy("texts", F.xxhash64("shingle", F.lit(order)))) for order in range(orders)]
+    shared = stored(found.join(bounded_broadcast(first.select("node", "n")), "node").withColumn("own", F.count(F.lit(1)).over(node))
+                    .where(100 * F.col("own") >= percent * F.col("n"))
+                    .select("node", "shingle", "n", F.array(*(F.col("n") - F.col("own") + place - 1 for place in places)).alias("at")),
+                    "shared-shingles")
+
+    clusters = _clusters(shared.withColumn("cluster", F.lit(0)), 0, percent)
+    for order in range(1, orders):
         clusters = _clusters(shared.join(bounded_broadcast(clusters), "node"), order, percent)
     sets = stored(shared.join(bounded_broadcast(clusters), "node").groupBy("node", "cluster", "n")
                   .agg(F.collect_list("shingle").alias("shingles")), "sets")

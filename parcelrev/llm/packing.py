@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import zlib
 from functools import cache
+from threading import Timer
 from typing import NamedTuple
 
 import numpy as np
@@ -86,6 +87,19 @@ def word_tokenizer(definition: str) -> WordTokenizer:
     return WordTokenizer(definition)
 
 
+_forgetting: list[Timer] = []
+
+
+def forget_when_idle(seconds: float = 5.0) -> None:
+    """Drop the known words some time after the last call, as a Python worker outlives the stage that needs them."""
+    while _forgetting:
+        _forgetting.pop().cancel()
+    timer = Timer(seconds, word_tokenizer.cache_clear)
+    timer.daemon = True
+    timer.start()
+    _forgetting.append(timer)
+
+
 def token_pieces(text: Column, tokenizer: str, capacity: int) -> Column:
     """A text's pieces: ``array<struct<start, length, ids_crc32>>``, in tokens.
 
@@ -102,6 +116,7 @@ def token_pieces(text: Column, tokenizer: str, capacity: int) -> Column:
             cuts = range(0, len(ids), 4 * capacity)
             out.append([{"start": at // 4, "length": len(part := ids[at:at + 4 * capacity]) // 4,
                          "ids_crc32": zlib.crc32(part)} for at in cuts])
+        forget_when_idle()
         return pd.Series(out, dtype=object)
 
     return pieces(text)

@@ -44,20 +44,19 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) ->
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop every document that repeats a passage of the benchmark."""
+    """Drop every document that repeats a passage of the benchmark; null and empty texts repeat nothing and stay."""
     found = overlap.benchmark_overlap(docs, read_table(spark, root, "benchmark"), into="_overlap")
     return found.where(F.col("_overlap.n_hit") == 0).select(*docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Replace each secret in the texts by its kind; every document stays."""
-    found = docs.withColumn("_secrets", secret_scan.secret_spans(F.col("text")))
-    clean = found.withColumn("text", secret_scan.redacted(F.col("text"), F.col("_secrets")))
+    """Replace each secret in the texts by its kind; every document stays, null and repeated ones too."""
+    clean = docs.withColumn("text", secret_scan.redacted(F.col("text")))
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Pack the documents into training sequences of 2,048 tokens, one row per piece."""
+    """Pack the documents into training sequences of 2,048 tokens, one row per piece; a null text is one token."""
     return packing.pack_documents(docs)
 
 

@@ -307,23 +307,27 @@ def secret_spans(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
     return scan(text)
 
 
-def without_spans(text: str, spans: list[dict]) -> str:
+def without_spans(text: str, spans: list[tuple[str, int, int]]) -> str:
     """``text`` with each span replaced by its kind in brackets; of overlapping spans, the first names them."""
     out, at = [], 0
-    for span in spans:
-        if span["start"] >= at:
-            out += text[at:span["start"]], "[", span["kind"], "]"
-        at = max(at, span["end"])
+    for kind, start, end in spans:
+        if start >= at:
+            out += text[at:start], "[", kind, "]"
+        at = max(at, end)
     return "".join([*out, text[at:]])
 
 
-def redacted(text: Column, spans: Column) -> Column:
-    """``text`` with each span replaced by its kind in brackets, in time that grows with its length alone.
+def redacted(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
+    """``text`` with each secret replaced by its kind in brackets, in time that grows with its length alone.
 
-    ``spans`` are sorted by start, as :func:`secret_spans` returns them. A text without spans, or null, stays.
+    Scanning and replacing are one step, so a text goes to Python once. A null stays null.
     """
+    a = compile_rules(rules)
+    shipped = (rules, a.classes, a.moves.tobytes(), a.ended, a.open)
+
     @F.pandas_udf("string")
-    def put(texts: pd.Series, found: pd.Series) -> pd.Series:
-        return pd.Series([None if t is None else without_spans(t, s) for t, s in zip(texts, found, strict=True)], dtype=object)
+    def clean(texts: pd.Series) -> pd.Series:
+        scanner = _scanner(*shipped)
+        return pd.Series([None if t is None else without_spans(t, scanner.spans(t)) for t in texts], dtype=object)
 
-    return F.coalesce(put(F.when(F.size(spans) > 0, text), spans), text)
+    return clean(text)

@@ -21,3 +21,19 @@ def test_one_row_of_each_group_of_similar_documents_stays(spark):
 def test_documents_without_any_language_label_stay(spark):
     docs = spark.createDataFrame([(1, "some text", None), (2, "etwas Text", None), (3, None, None)], DOCS)
     assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [1, 2, 3]
+
+
+def test_last_stages_clean_and_pack_what_is_left(spark, tmp_path):
+    # The benchmark item and the credential are made up for the test.
+    passage = " ".join(f"question{i}" for i in range(12))
+    texts = ["clean words", f"before {passage} after", "api_key = Abcdef123456 here", None, "", "clean words"]
+    docs = spark.createDataFrame([(i, t, "en", "s", None) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    spark.createDataFrame([("b1", passage)], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    kept = corpus_pipeline.without_benchmark(spark, docs, str(tmp_path))
+    clean = corpus_pipeline.without_secrets(spark, kept, str(tmp_path))
+    assert clean.columns == docs.columns
+    rows = {r.doc_id: (r.text, r.n_chars) for r in clean.collect()}
+    assert rows == {0: ("clean words", 11), 2: ("[assign] here", 13), 3: (None, None), 4: ("", 0), 5: ("clean words", 11)}
+    pieces = corpus_pipeline.packed(spark, clean, str(tmp_path)).collect()
+    assert sorted(p.doc_id for p in pieces) == [0, 2, 3, 4, 5] and len({p.sequence_id for p in pieces}) == 1

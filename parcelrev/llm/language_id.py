@@ -99,6 +99,14 @@ def decode(model: Model, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndar
     return loss.argmin(1), ranked[:, -1], lead
 
 
+DRAWS = 2 ** 52
+
+
+def draws_to_learn_from(count: int, languages: int, max_rows: int) -> int:
+    """Of ``DRAWS`` equally likely draws, how many pick a row for learning, if a language has ``count`` rows."""
+    return min(DRAWS, DRAWS * max_rows // (languages * count))
+
+
 def train(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
           max_rows: int = 4000) -> Model:
     """A model of all languages that label rows of ``docs``.
@@ -111,11 +119,10 @@ def train(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str =
     counts = {r[0]: r[1] for r in rows.groupBy(lang).count().collect()}
     if not counts:
         return fit(np.zeros((0, FEATURES), np.float32), [])
-    draw = F.pmod(F.xxhash64(F.lit("train"), F.col(key)), F.lit(1_000_000))
+    draw = F.pmod(F.xxhash64(F.lit("train"), F.col(key)), F.lit(DRAWS))
     chosen = F.lit(False)
     for name, count in counts.items():
-        share = min(1.0, max_rows / len(counts) / count)
-        chosen = chosen | ((F.col(lang) == name) & (draw < round(share * 1_000_000)))
+        chosen = chosen | ((F.col(lang) == name) & (draw < draws_to_learn_from(count, len(counts), max_rows)))
 
     @F.pandas_udf("binary")
     def features(texts: pd.Series) -> pd.Series:

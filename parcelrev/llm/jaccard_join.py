@@ -36,7 +36,7 @@ from parcelrev.llm.storage import stored
 from parcelrev.operators.components import connected_components
 from parcelrev.operators.dimensions import bounded_broadcast
 
-SHINGLES_PER_BUCKET = 2_000_000
+SHINGLES_PER_BUCKET = 1_000_000
 LEAST_BUCKET_BITS = 5
 STORED_BYTES = 6
 SHINGLES_PER_TASK = 4_000_000
@@ -53,8 +53,6 @@ def _with_sets(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame,
 
 def _dealt(bits: int):
     """Shingles of ``(node, text)`` rows by bucket, the first ``bits`` bits: packed as six further bytes and the node's distance from ``base``."""
-    edges = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
-
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part, sets in _with_sets(batches):
             node = part["node"].to_numpy()
@@ -65,11 +63,13 @@ def _dealt(bits: int):
                 order = np.argsort(shingles)
                 away = np.repeat((node[which] & 0xFFFF).astype("<u2"), [len(sets[i]) for i in which])[order].tobytes()
                 shingles = shingles[order]
-                cuts = [0, *np.searchsorted(shingles, edges).tolist(), len(shingles)]
+                bucket = (shingles >> np.uint64(64 - bits)).astype(np.int64)
+                filled = np.flatnonzero(np.diff(bucket, prepend=-1))
+                cuts = [*filled.tolist(), len(shingles)]
                 rest = (shingles << np.uint64(bits)) >> np.uint64(64 - 8 * STORED_BYTES)
                 packed = rest.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :STORED_BYTES].tobytes()
                 yield pd.DataFrame({
-                    "bucket": range(1 << bits), "base": int(stretch) << 16,
+                    "bucket": bucket[filled], "base": int(stretch) << 16,
                     "shingles": [packed[STORED_BYTES * a:STORED_BYTES * b] for a, b in zip(cuts, cuts[1:], strict=False)],
                     "nodes": [away[2 * a:2 * b] for a, b in zip(cuts, cuts[1:], strict=False)]})
 

@@ -147,8 +147,8 @@ def language_of(text: Column, model: Model, least_lead: float = 0.2) -> Column:
         out = pd.DataFrame({"lang": UNKNOWN, "score": 0.0, "ambiguous": False}, index=range(len(texts)))
         known = [i for i, t in enumerate(texts)
                  if model.languages and t and next(filter(str.isalpha, t), None)]
-        for at in range(0, len(known), 1000):
-            part = known[at:at + 1000]
+        for at in range(0, len(known), 200):
+            part = known[at:at + 200]
             best, score, lead = decode(model, np.stack([text_features(texts.iloc[i]) for i in part]))
             out.loc[part, "lang"] = np.array(model.languages, object)[best]
             out.loc[part, "score"] = score.astype(float)

@@ -1,6 +1,6 @@
 """Find passages of benchmark items in documents with suffix arrays over the documents.
 
-Every batch of documents is a shard with a suffix array of its own: the word
+Every run of documents is a shard with a suffix array of its own: the word
 positions at which a passage of the benchmark could start, sorted by the words
 that follow. Every suffix of every item is looked up in it by binary search, which
 gives all places where the item's next ``window`` words occur. Places that follow
@@ -12,6 +12,7 @@ match and are left out of the array; that is most of the text.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cache
 from itertools import repeat
 from typing import NamedTuple
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122
                    else 32 for b in range(256))
 SUFFIXES_PER_ARRAY = 1_000_000
+CHARS_PER_SHARD = 2_000_000
 
 RESULT = ("struct<n_words:long,items:array<string>,hits:array<struct<start:long,end:long>>,"
           "matches:array<struct<item:string,item_word:long,word:long,words:long>>>")
@@ -137,10 +139,24 @@ def search_shard(texts: list[str | None], items: tuple[tuple[str, str], ...], wi
     return out
 
 
+def in_shards(texts: list[str | None], most: int = CHARS_PER_SHARD) -> Iterator[list[str | None]]:
+    """The texts in order, in runs of at most ``most`` characters; a longer text is a run of its own."""
+    shard, chars = [], 0
+    for text in texts:
+        if shard and chars + len(text or "") > most:
+            yield shard
+            shard, chars = [], 0
+        shard.append(text)
+        chars += len(text or "")
+    if shard:
+        yield shard
+
+
 def _search(text: Column, items: tuple[tuple[str, str], ...], window: int) -> Column:
     @F.pandas_udf(RESULT)
     def search(texts: pd.Series) -> pd.Series:
-        found = search_shard(texts.tolist(), items, item_windows(items, window))
+        windows = item_windows(items, window)
+        found = [row for shard in in_shards(texts.tolist()) for row in search_shard(shard, items, windows)]
         return pd.DataFrame(found, columns=["n_words", "items", "hits", "matches"])
 
     return search(text)

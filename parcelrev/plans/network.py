@@ -1,8 +1,8 @@
-"""How the network performs: legs between hubs, and carriers against their promises."""
+"""How the network performs: legs between hubs, parcels lying at them, and carriers against their promises."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelrev.operators.shipments import eligible_shipments
@@ -10,6 +10,7 @@ from parcelrev.policy import DEFAULT_POLICY, RevenuePolicy
 from parcelrev.sources.tables import read_input
 
 MICROSECONDS_PER_HOUR = 3_600_000_000
+ARRIVALS = ("received_at_origin", "received_at_destination")
 
 HUB_LEG_TIMES_SQL = """
 WITH once AS (
@@ -24,6 +25,30 @@ SELECT from_hub_id, to_hub_id, count(*) AS legs, count(DISTINCT vendor_tracking_
 FROM legs WHERE to_hub_id IS NOT NULL GROUP BY ALL
 """
 
+# Looks at every parcel at every midnight.
+HUB_BACKLOG_DAILY_SQL = """
+WITH once AS (
+    SELECT DISTINCT event_id, vendor_tracking_id, hub_id, event_at, ingested_at,
+           hub_id IS NOT NULL AND lower(trim(event_status)) IN ('received_at_origin', 'received_at_destination') AS arrival
+    FROM shipment_events
+), steps AS (
+    SELECT *, lead(event_at) OVER (PARTITION BY vendor_tracking_id ORDER BY event_at, ingested_at, event_id) AS next_at FROM once
+), ended AS (
+    SELECT vendor_tracking_id, min(least(shipment_delivered_at_datetime, rto_complete_datetime)) AS ended_at FROM shipments GROUP BY ALL
+), hubs AS (
+    SELECT hub_id, min(event_at)::DATE AS first_day FROM once WHERE arrival GROUP BY hub_id
+), days AS (
+    SELECT hub_id, unnest(generate_series(first_day::TIMESTAMP, (SELECT max(event_at)::DATE FROM once)::TIMESTAMP, INTERVAL 1 DAY)) AS day FROM hubs
+), stays AS (
+    SELECT s.*, ended_at FROM steps s LEFT JOIN ended USING (vendor_tracking_id) WHERE arrival
+)
+SELECT d.hub_id, d.day::DATE AS day, count(s.event_id) AS parcels,
+       count(*) FILTER (WHERE s.event_at < d.day + INTERVAL 1 DAY - INTERVAL 168 HOUR) AS over_a_week
+FROM days d LEFT JOIN stays s ON s.hub_id = d.hub_id AND s.event_at < d.day + INTERVAL 1 DAY
+     AND coalesce(s.next_at >= d.day + INTERVAL 1 DAY, true) AND coalesce(s.ended_at >= d.day + INTERVAL 1 DAY, true)
+GROUP BY ALL
+"""
+
 CARRIER_SCORECARD_SQL = """
 WITH versions AS (
     SELECT shipment_carrier, vendor_id, vendor_tracking_id, max(logistics_promise_datetime) AS promise,
@@ -85,6 +110,51 @@ def hub_leg_times(spark: SparkSession, root: str) -> DataFrame:
     return leg_times(parcel_legs(read_input(spark, root, "shipment_events")))
 
 
+def hub_stays(events: DataFrame, shipments: DataFrame) -> DataFrame:
+    """``(hub_id, arrived, left)``: for each arrival of a parcel at a hub its day, and the day by whose end it had gone.
+
+    Any later event ends the stay, and so does delivery or the end of a return on any row of the shipment;
+    ``left`` is null while neither has happened. Redelivered events count once.
+    """
+    parcel = Window.partitionBy("vendor_tracking_id").orderBy("event_at", "ingested_at", "event_id")
+    arrival = F.col("hub_id").isNotNull() & F.lower(F.trim("event_status")).isin(*ARRIVALS)
+    arrivals = (events.select("vendor_tracking_id", "event_id", "hub_id", "event_status", "event_at", "ingested_at")
+                .repartition("vendor_tracking_id").dropDuplicates(["vendor_tracking_id", "event_id"])
+                .withColumn("next_at", F.lead("event_at").over(parcel)).where(arrival))
+    ended = shipments.groupBy("vendor_tracking_id").agg(
+        F.min(F.least("shipment_delivered_at_datetime", "rto_complete_datetime")).alias("ended_at"))
+    return (arrivals.join(ended, "vendor_tracking_id", "left")
+            .select("hub_id", F.to_date("event_at").alias("arrived"), F.to_date(F.least("next_at", "ended_at")).alias("left")))
+
+
+def backlog(stays: DataFrame, last_day: Column) -> DataFrame:
+    """Parcels lying at each hub at the end of each day to ``last_day``, and those there for over a week.
+
+    A stay adds one on its first day and takes one off on the day it ends. These changes are summed by hub and
+    day before they are added up over time, so no stay is ever repeated for each of its days.
+    """
+    def changes(first_day: Column, parcels: int, over_a_week: int) -> Column:
+        def change(day: Column, by: int) -> Column:
+            return F.struct(day.alias("day"), F.lit(by * parcels).alias("parcels"), F.lit(by * over_a_week).alias("over_a_week"))
+        return F.array(change(first_day, 1), change(F.when(F.col("left").isNotNull(), F.greatest("left", first_day)), -1))
+
+    by_day = (stays.select("hub_id", F.inline(F.concat(changes(F.col("arrived"), 1, 0), changes(F.date_add("arrived", 7), 0, 1))))
+              .groupBy("hub_id", "day").agg(F.sum("parcels").alias("parcels"), F.sum("over_a_week").alias("over_a_week"))
+              .withColumn("last_day", last_day).where(F.col("day") <= F.col("last_day")))
+    hub = Window.partitionBy("hub_id").orderBy("day")
+    until = F.coalesce(F.date_sub(F.lead("day").over(hub), 1), F.col("last_day"))
+    return (by_day.select("hub_id", F.sum("parcels").over(hub).alias("parcels"), F.sum("over_a_week").over(hub).alias("over_a_week"),
+                          F.sequence("day", until).alias("days"))
+            .select("hub_id", F.explode("days").alias("day"), "parcels", "over_a_week"))
+
+
+def hub_backlog_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Each hub's parcels at the end of each day, and how many of them are stuck."""
+    events = read_input(spark, root, "shipment_events")
+    shipments = read_input(spark, root, "shipments", ["vendor_tracking_id", "shipment_delivered_at_datetime", "rto_complete_datetime"])
+    return backlog(hub_stays(events, shipments), events.agg(F.to_date(F.max("event_at"))).scalar())
+
+
 def score_carriers(shipments: DataFrame, policy: RevenuePolicy = DEFAULT_POLICY) -> DataFrame:
     """Per carrier, vendor and month of the promised day: punctual, late and missing deliveries, returns and losses.
 

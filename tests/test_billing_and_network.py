@@ -1,9 +1,10 @@
 """Settlements, credits, what-if pricing and network reports: by hand on small tables, and against plain SQL on whole ones."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same_multiset, data_root, duck, rows_of
 from parcelrev.plans import network, settlement, steps, whatif
@@ -12,9 +13,12 @@ from parcelrev.schemas import INPUT_SCHEMAS
 from test_worked_shipments import BASE as PARCEL
 from test_worked_shipments import CARD, GEO, table
 
-SQL = {network.hub_leg_times: network.HUB_LEG_TIMES_SQL, network.carrier_scorecard: network.CARRIER_SCORECARD_SQL,
+SQL = {network.hub_leg_times: network.HUB_LEG_TIMES_SQL, network.hub_backlog_daily: network.HUB_BACKLOG_DAILY_SQL,
+       network.carrier_scorecard: network.CARRIER_SCORECARD_SQL,
        settlement.seller_settlement: settlement.SELLER_SETTLEMENT_SQL,
-       settlement.duplicate_billing_credits: settlement.DUPLICATE_BILLING_CREDITS_SQL}
+       settlement.duplicate_billing_credits: settlement.DUPLICATE_BILLING_CREDITS_SQL,
+       settlement.cod_cash_outstanding: settlement.COD_CASH_OUTSTANDING_SQL,
+       settlement.risk_surcharge_cover: settlement.RISK_SURCHARGE_COVER_SQL}
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -110,6 +114,46 @@ def test_payouts(spark):
     assert got == {("s1",): (2, 120, 3 * 46, 120 - 3 * 46), (None,): (1, 7, 46, -39)}
 
 
+def test_cash_that_hubs_still_owe(spark):
+    rows = [("PARCEL1", 7, 1, "100", "60", None), ("PARCEL1", 7, 1, "100", "80", "COD"), ("PARCEL2", 7, 1, "50", "90", "COD"),
+            ("PARCEL3", 7, 3, "30", None, "COD"), ("PARCEL4", None, 3, "5", "5", "COD"), ("PARCEL5", 7, 3, "30", None, "POS"),
+            ("PARCEL6", 7, 4, "0", "9", "COD")]
+    shipments = [dict(vendor_tracking_id=i, fsd_assigned_hub_id=hub, shipment_delivered_at_datetime=datetime(2016, 1, day, 23), payment_mode=mode,
+                      cod_amount_to_collect=Decimal(due), amount_collected=paid and Decimal(paid), payment_type="COD",
+                      shipment_type="forward", shipment_carrier="FSD") for i, hub, day, due, paid, mode in rows]
+    got = row_by(settlement.cash_outstanding(table(spark, "shipments", shipments)), "fsd_assigned_hub_id", "delivery_date")
+    assert got == {(7, date(2016, 1, 1)): (2, 150, 170, 20, 20), (7, date(2016, 1, 3)): (1, 30, 0, 30, 50), (None, date(2016, 1, 3)): (1, 5, 5, 0, 0)}
+
+
+def test_lost_parcels_against_the_risk_surcharge(spark):
+    rows = [("PARCEL1", "s1", "lost", "2000"), ("PARCEL1", "s1", "delivered", "3000"), ("PARCEL2", "s1", "Lost", "1000"),
+            ("PARCEL3", None, "lost", None), ("PARCEL4", "s2", None, "1000")]
+    shipments = [{**BASE, "vendor_tracking_id": i, "seller_id": s, "shipment_current_status": status, "shipment_value": v and Decimal(v)}
+                 for i, s, status, v in rows]
+    shipments.append({**BASE, "vendor_tracking_id": "OTHER01", "seller_id": "s3", "shipment_carrier": "3PL"})
+    got = row_by(settlement.risk_cover(inputs_of(spark, shipments, [RATES])), "seller_id")
+    # The surcharge is a thousandth of the value.
+    assert got == {("s1",): (2, 6, 1, 3000, -2994), (None,): (1, 0, 1, 0, 0), ("s2",): (1, 1, 0, 0, 1)}
+
+
+def test_revenue_is_earned_on_delivery_or_return(spark):
+    january, february, march = (datetime(2016, m, 1) for m in (1, 2, 3))
+    rows = [("PARCEL1", february, march), ("PARCEL1", february, None), ("PARCEL2", None, march), ("PARCEL3", None, None)]
+    shipments = [{**BASE, "vendor_tracking_id": i, "shipment_carrier": "3PL", "shipment_dispatch_datetime": january,
+                  "shipment_delivered_at_datetime": delivered, "rto_complete_datetime": returned} for i, delivered, returned in rows]
+    shipments.append({**shipments[-1], "shipment_dispatch_datetime": None, "shipment_first_received_at_datetime": february})
+    got = row_by(settlement.recognised_revenue(inputs_of(spark, shipments, [RATES])), "billed_month", "earned_month")
+    # Each row of another carrier's parcel is billed a handover fee of 10.
+    assert got == {(201601, 201602): (1, 20), (201601, 201603): (1, 10), (201601, None): (1, 10), (201602, None): (1, 10)}
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_recognised_revenue_adds_up_to_the_settlement(spark, sf):
+    root = data_root(sf)
+    earned = settlement.revenue_recognition(spark, root).agg({"charges": "sum"}).first()[0]
+    assert earned == settlement.seller_settlement(spark, root).agg({"charges": "sum"}).first()[0]
+
+
 def test_legs_between_hubs(spark):
     start = datetime(2016, 1, 1)
     # (parcel, hub, hours after the start, event id); the event of parcel b without a hub is passed over.
@@ -123,6 +167,24 @@ def test_legs_between_hubs(spark):
     assert got == {(1, 2): (4, 3, 4.75, 10.0), (2, 2): (1, 1, 1.0, 1.0), (2, 1): (1, 1, 1.0, 1.0)}
 
 
+def test_parcels_lying_at_hubs(spark):
+    start = datetime(2016, 1, 1, 12)
+    # (parcel, hub, status, days after the first noon, event id)
+    events = [("a", 1, " Received_at_Origin", 0, 1), ("a", 1, " Received_at_Origin", 0, 1), ("a", None, "dispatched", 2, 2),
+              ("b", 1, "received_at_destination", 1, 3), ("c", 2, "received_at_origin", 7, 4), ("c", 2, "received_at_origin", 7.5, 5),
+              ("d", 1, "dispatched", 0, 6), ("e", 3, "received_at_origin", 8, 7), ("f", 1, "dispatched", 9, 8)]
+    schema = INPUT_SCHEMAS["shipment_events"]
+    rows = [dict(vendor_tracking_id=p, hub_id=h, event_status=s, event_at=start + timedelta(t), ingested_at=start, event_id=i)
+            for p, h, s, t, i in events]
+    feed = spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows], schema)
+    # Parcel e was delivered on the day that it arrived.
+    shipments = table(spark, "shipments", [dict(vendor_tracking_id="e", rto_complete_datetime=start + timedelta(8.1)), dict(vendor_tracking_id="e")])
+    got = row_by(network.backlog(network.hub_stays(feed, shipments), F.lit(date(2016, 1, 10))), "hub_id", "day")
+    # At hub 1, a lies for two days and b from the second on, over a week from the ninth.
+    assert got == {**{(1, date(2016, 1, d)): (2 if d == 2 else 1, int(d > 8)) for d in range(1, 11)},
+                   **{(2, date(2016, 1, d)): (1, 0) for d in (8, 9, 10)}, **{(3, date(2016, 1, d)): (0, 0) for d in (9, 10)}}
+
+
 def test_carriers_are_scored_by_merged_shipments(spark):
     promise, noon = datetime(2016, 1, 31, 9), datetime(2016, 1, 31, 12)
     rows = [("PARCEL1", promise, noon, "forward", None), ("PARCEL1", promise - timedelta(40), noon + timedelta(9), "forward", "lost"),

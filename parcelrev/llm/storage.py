@@ -9,6 +9,15 @@ from parcelrev.session import work_dir
 from parcelrev.sources.tables import table_path
 
 
+#: A row is sampled by a hash modulo this number, fine enough for tables of any size.
+DRAWS = 2 ** 52
+
+
+def draws_to_pick(most: int, rows: int) -> int:
+    """Of ``DRAWS`` equally likely draws, how many pick a row, so that about ``most`` of ``rows`` rows are picked."""
+    return min(DRAWS, DRAWS * most // max(rows, 1))
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Table ``name`` from a folder of Parquet tables."""
     return spark.read.parquet(table_path(root, name))

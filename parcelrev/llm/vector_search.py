@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelrev.llm.storage import stored
+from parcelrev.llm.storage import DRAWS, draws_to_pick, stored
 
 COLUMNS_AT_ONCE = 16
 FIRST_ROWS = 256
@@ -120,8 +120,8 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 10, key: st
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     width, total = widths["width"], widths["count"]
     rows = rows.where(F.size("v") == width)
-    share = round(min(1.0, train_rows / total) * 1_000_000)
-    sample = rows.where(F.pmod(F.xxhash64(F.lit("centres"), "id"), F.lit(1_000_000)) < share).select("v").toPandas()
+    draw = F.pmod(F.xxhash64(F.lit("centres"), "id"), F.lit(DRAWS))
+    sample = rows.where(draw < draws_to_pick(train_rows, total)).select("v").toPandas()
     if not len(sample):
         sample = rows.select("v").limit(1).toPandas()
     sample = np.stack(sample["v"])

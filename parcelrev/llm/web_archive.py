@@ -33,6 +33,7 @@ RECORD_START = f"{RECORD_END}{VERSION}{LINE}"
 PAGE = "urn:page:"
 CAPTURE = ("url_key string, captured string, page_id long, url string, payload_bytes long, payload_digest string, "
            "record_type string, refers_to long")
+BOUNDARY_SAMPLE = 10_000
 CAPTURES_PER_RANGE = 50_000
 
 
@@ -171,6 +172,15 @@ def merge_runs(runs: Iterable[list[tuple]]) -> Iterator[tuple]:
         enter(best)
 
 
+def spaced_captures(runs: DataFrame, step: int) -> DataFrame:
+    """Every ``step``-th capture of each sorted run, as ``c``.
+
+    Each run starts at a place of its own, so runs shorter than ``step`` are sampled evenly, too.
+    """
+    start = F.pmod(F.xxhash64("run"), F.lit(step))
+    return runs.select(F.explode(F.filter("captures", lambda _, i: i % step == start)).alias("c"))
+
+
 def capture_index(spark: SparkSession, folder: str) -> DataFrame:
     """All captures in the archives of ``folder``, in order of ``range`` and ``place``.
 
@@ -188,10 +198,8 @@ def capture_index(spark: SparkSession, folder: str) -> DataFrame:
     runs = stored(records.mapInPandas(read, f"captures array<struct<{CAPTURE}>>")
                   .withColumn("run", F.monotonically_increasing_id()), "capture-runs")
     total = runs.agg(F.sum(F.size("captures"))).first()[0] or 0
-    # Boundaries come from at most about 10,000 evenly spaced captures of the sorted runs.
-    step = int(total // 10_000) + 1
-    spaced = F.filter("captures", lambda c, i: i % step == 0)
-    sample = sorted(_rank(r) for r in runs.select(F.explode(spaced).alias("c")).select("c.url_key", "c.captured", "c.page_id").collect())
+    spaced = spaced_captures(runs, int(total // BOUNDARY_SAMPLE) + 1)
+    sample = sorted(_rank(r) for r in spaced.select("c.url_key", "c.captured", "c.page_id").collect())
     ranges = int(total // CAPTURES_PER_RANGE) + 1
     bounds = [sample[len(sample) * i // ranges] for i in range(1, ranges)]
 

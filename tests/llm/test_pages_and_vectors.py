@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from parcelrev.llm import html_text, vector_search, web_archive
+from parcelrev.llm import html_text, storage, vector_search, web_archive
 
 PAGES = "page_id long, url string, html string"
 
@@ -125,3 +125,16 @@ def test_unusable_vectors_take_no_part(spark):
     out = sorted((r.query_id, r.rank, r.vec_id, r.score) for r in neighbours(spark, rows))
     assert out == [(0, 1, 1, 1.0), (0, 2, 10, 1.0), (10, 1, 0, 1.0), (10, 2, 1, 2 ** 0.5)]
     assert neighbours(spark, rows[2:3]) == []
+
+
+def test_short_runs_are_sampled_evenly(spark):
+    # 4,000 runs of 50 captures each, of which every 200th capture bounds the ranges.
+    runs = spark.range(4000).select(F.col("id").alias("run"), F.sequence(F.lit(0), F.lit(49)).alias("captures"))
+    places = [r.c for r in web_archive.spaced_captures(runs, 200).collect()]
+    assert 800 < len(places) < 1200
+    assert 22 < sum(places) / len(places) < 27
+
+
+def test_huge_tables_are_sampled():
+    assert storage.draws_to_pick(20_000, 10_000) == storage.DRAWS
+    assert storage.draws_to_pick(20_000, 10 ** 12) / storage.DRAWS * 10 ** 12 == pytest.approx(20_000)

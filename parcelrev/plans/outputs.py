@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelrev.operators.dimensions import fits_broadcast
 from parcelrev.operators.shipments import eligible_shipments
 from parcelrev.plans import steps
 from parcelrev.plans.revenue import (REVENUE_INPUTS, RevenueInputs, catalog_inputs, fact_from_parts, matched_parts,
@@ -17,6 +18,17 @@ from parcelrev.sources.sinks import (committed_versions, read_fact, read_snapsho
                                      write_snapshot)
 
 
+# Fingerprints of changed rows, up to this many, are shipped to every task (about 300 MB),
+# so that a small change does not shuffle the large tables it is looked up in.
+CHANGES_TO_BROADCAST = 3_000_000
+
+
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once, written to a fresh working folder and read back."""
+    spark = df.sparkSession
+    return spark.read.schema(df.schema).parquet(write_snapshot(df, work_dir(spark, name)))
+
+
 def overwrite_fact(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Compute the fact, replace ``target`` with it, and return the stored table."""
     target = target or work_dir(spark, "revenue-fact")
@@ -119,13 +131,24 @@ def snapshot_delta(old: DataFrame, new: DataFrame) -> DataFrame:
     by how many. A row whose sums changed shows as one removed and one added
     row. Rows are compared whole, NULLs equal to NULLs; the charge sums are
     decimals, so an unchanged group recomputed in another order compares
-    equal. One aggregation over all columns of both versions, partial on the
-    map side, so many copies of one row are reduced before the shuffle.
+    equal.
+
+    Rows are first counted by a fingerprint of 128 bits, which is all that is
+    shuffled of unchanged rows. Only rows whose fingerprint occurs more often in
+    one version are then compared by their values; where these are most of a
+    large table, all rows are.
     """
     cols = new.columns
-    side = "__side"
+    side, prints = "__side", ["__print1", "__print2"]
+    # Hashes skip NULLs, so which columns are NULL is hashed too.
+    nulls = F.array(*(F.col(c).isNull() for c in cols))
     tagged = (old.select(*cols, F.lit(-1).alias(side))
-              .unionByName(new.select(*cols, F.lit(1).alias(side))))
+              .unionByName(new.select(*cols, F.lit(1).alias(side)))
+              .withColumns({prints[0]: F.xxhash64(nulls, *cols), prints[1]: F.xxhash64(*reversed(cols), nulls)}))
+    changed = _stored(tagged.groupBy(*prints).agg(F.sum(side).alias("net")).where(F.col("net") != 0).select(*prints),
+                      "changed-rows")
+    if fits_broadcast(changed, CHANGES_TO_BROADCAST):
+        tagged = tagged.join(F.broadcast(changed), prints, "left_semi")
     net = tagged.groupBy(*cols).agg(F.sum(side).alias("copies")).where(F.col("copies") != 0)
     return net.select(F.when(F.col("copies") > 0, "added").otherwise("removed").alias("change"),
                       *cols, F.abs("copies").alias("copies"))

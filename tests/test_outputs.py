@@ -131,6 +131,22 @@ def test_snapshot_delta_matches_counted_difference(spark):
     assert {tuple(r) for r in delta.collect()} == _counter_delta(old, new)
 
 
+def test_snapshot_delta_sees_a_value_move_to_a_column_that_was_null(spark):
+    old, new = [("s1", 5, None), ("s2", 1, 2)], [("s1", None, 5), ("s2", 1, 2)]
+    frames = (spark.createDataFrame(rows, "seller string, a int, b int") for rows in (old, new))
+    assert {tuple(r) for r in outputs.snapshot_delta(*frames).collect()} == _counter_delta(old, new)
+
+
+@pytest.mark.parametrize("most", [0, 3_000_000])
+def test_snapshot_delta_compares_whole_rows_only_where_versions_differ(spark, monkeypatch, most):
+    monkeypatch.setattr(outputs, "CHANGES_TO_BROADCAST", most)
+    old, new = spark.range(1000), spark.range(1, 1001)
+    delta = outputs.snapshot_delta(old, new)
+    assert {tuple(r) for r in delta.collect()} == {("removed", 0, 1), ("added", 1000, 1)}
+    plan = delta._jdf.queryExecution().optimizedPlan().toString()
+    assert ("LeftSemi" in plan) == (most > 0)
+
+
 def test_fact_delta_of_two_versions(spark, tmp_path):
     target = str(tmp_path / "fact")
     small = steps.revenue_fact(spark, data_root("sf0.001"))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelrev.operators.dimensions import fits_broadcast
+from parcelrev.operators.dimensions import bounded_broadcast, fits_broadcast
 from parcelrev.operators.shipments import eligible_shipments
 from parcelrev.plans import steps
 from parcelrev.plans.revenue import (REVENUE_INPUTS, RevenueInputs, catalog_inputs, fact_from_parts, matched_parts,
@@ -18,7 +20,7 @@ from parcelrev.sources.sinks import (committed_versions, read_fact, read_snapsho
                                      write_snapshot)
 
 
-# Fingerprints of changed rows, up to this many, are shipped to every task (about 300 MB),
+# Ids or fingerprints of changed rows, up to this many, are shipped to every task (about 300 MB),
 # so that a small change does not shuffle the large tables it is looked up in.
 CHANGES_TO_BROADCAST = 3_000_000
 
@@ -101,7 +103,7 @@ def touched_tracking_ids(inputs: RevenueInputs, late_batch: DataFrame,
                     .select("seller_id", day.alias("received_at_origin_facility_date")).distinct())
     same_day = (eligible_shipments(inputs.shipments, policy)
                 .withColumn("received_at_origin_facility_date", day)
-                .join(changed_days, ["seller_id", "received_at_origin_facility_date"], "left_semi")
+                .join(bounded_broadcast(changed_days), ["seller_id", "received_at_origin_facility_date"], "left_semi")
                 .select("vendor_tracking_id"))
     return (late_batch.select("vendor_tracking_id").unionByName(same_day)
             .where(F.col("vendor_tracking_id").isNotNull()).distinct())
@@ -115,9 +117,15 @@ def upsert_fact(target: str, inputs: RevenueInputs, late_batch: DataFrame,
     touched tracking ids are recomputed from the updated inputs; all other rows
     are kept as stored. The merged table is committed as a new snapshot, so
     readers switch from the old table to the new one at once.
+
+    The touched ids are listed once and broadcast where they are few enough, so
+    neither the stored fact nor the inputs are shuffled to find their rows.
     """
     spark = late_batch.sparkSession
-    touched = touched_tracking_ids(inputs, late_batch, policy)
+    touched = bounded_broadcast(_stored(touched_tracking_ids(inputs, late_batch, policy), "touched-ids"),
+                                CHANGES_TO_BROADCAST)
+    inputs = replace(inputs, **{name: getattr(inputs, name).join(touched, "vendor_tracking_id", "left_semi")
+                                for name in ("weight_profiles", "shipment_routes")})
     recomputed = fact_from_parts(*matched_parts(inputs, policy, only_ids=touched), policy)
     kept = read_fact(spark, target).join(touched, "vendor_tracking_id", "left_anti")
     return write_snapshot(kept.unionByName(recomputed).select(*FACT_COLUMNS), target)

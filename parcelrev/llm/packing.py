@@ -14,11 +14,13 @@ from __future__ import annotations
 import os
 import zlib
 from functools import cache
+from itertools import islice
 from threading import Timer
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -27,6 +29,7 @@ from parcelrev.llm.storage import number_rows, stored
 
 END_OF_TEXT = b"\0\0\0\0"
 KNOWN_WORDS = 500_000
+PIECES = pa.list_(pa.struct([(name, pa.int64()) for name in ("start", "length", "ids_crc32")]))
 PUNCTUATION = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
@@ -48,26 +51,31 @@ class WordTokenizer:
 
     def _learn(self, words: set[bytes]) -> None:
         """Keep the ids of new words; plain letters are encoded together and taken apart at word ends."""
-        known = self.known
-        cores = {}
+        known, letters, edged, others = self.known, set(), [], []
         for word in words:
-            core = word.strip(PUNCTUATION)
-            head, _, tail = word.partition(core) if core else (word, b"", b"")
-            cores[word] = (head, core, tail) if core and core.decode().isalpha() else (b"", word, b"")
-        parts = {part for split in cores.values() for part in split if part and part not in known}
-        letters = [part for part in parts if part.isalpha() or part.decode().isalpha()]
+            core = word if word.isalpha() else word.strip(PUNCTUATION)
+            if not (core.isalpha() or core.decode().isalpha()):
+                others.append(word)
+                continue
+            if core not in known:
+                letters.add(core)
+            if len(core) < len(word):
+                edged.append((word, core))
         ids = self._ids(b" ".join(letters).decode())
-        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
         if len(ends) == len(letters):
-            data, starts = ids.tobytes(), [0, *ends.tolist()]
-            known.update((word, data[4 * a:4 * b])
-                         for word, a, b in zip(letters, starts, starts[1:], strict=False))
-        for part in parts:
-            if part not in known:
-                known[part] = self._ids(part.decode()).tobytes()
-        for word, (head, core, tail) in cores.items():
-            if word not in known:
-                known[word] = b"".join(known[part] for part in (head, core, tail) if part)
+            data = ids.tobytes()
+            known.update((word, data[a:b]) for word, a, b in zip(letters, [0, *ends], ends, strict=False))
+        else:
+            others.extend(letters)
+        for word in others:
+            known[word] = self._ids(word.decode()).tobytes()
+        for word, core in edged:
+            head, _, tail = word.partition(core)
+            for part in (head, tail):
+                if part not in known:
+                    known[part] = self._ids(part.decode()).tobytes()
+            known[word] = known[head] + known[core] + known[tail]
 
     def encode(self, text: str) -> bytes:
         data = text.encode("utf-8", "replace")
@@ -75,7 +83,8 @@ class WordTokenizer:
             return self._ids(text).tobytes()
         words = data.lower().split()
         if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
+            # Frequent words come up early, so the words learnt first are the ones to keep.
+            self.known = dict(islice(self.known.items(), KNOWN_WORDS // 4))
         new = set(words).difference(self.known)
         if new:
             self._learn(new)
@@ -108,16 +117,17 @@ def token_pieces(text: Column, tokenizer: str, capacity: int) -> Column:
     with open(tokenizer, encoding="utf-8") as file:
         definition = file.read()
 
-    @F.pandas_udf("array<struct<start:long,length:long,ids_crc32:long>>")
-    def pieces(texts: pd.Series) -> pd.Series:
+    # Arrow hands over texts one at a time, so a batch is not held as Python strings, too.
+    @F.arrow_udf("array<struct<start:long,length:long,ids_crc32:long>>")
+    def pieces(texts: pa.Array) -> pa.Array:
         own, out = word_tokenizer(definition), []
         for text in texts:
-            ids = own.encode(text or "") + END_OF_TEXT
+            ids = own.encode(text.as_py() or "") + END_OF_TEXT
             cuts = range(0, len(ids), 4 * capacity)
             out.append([{"start": at // 4, "length": len(part := ids[at:at + 4 * capacity]) // 4,
                          "ids_crc32": zlib.crc32(part)} for at in cuts])
         forget_when_idle()
-        return pd.Series(out, dtype=object)
+        return pa.array(out, PIECES)
 
     return pieces(text)
 

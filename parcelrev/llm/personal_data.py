@@ -22,7 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelrev.llm.storage import DRAWS, draws_to_pick, stored
+from parcelrev.llm.storage import stored
 
 # Possessive repeats and the conditions on where a match may start keep the search linear
 # in the length of a text; they find the same spans as the plain patterns.
@@ -97,41 +97,44 @@ def candidates(docs: DataFrame, key: str, text: str) -> DataFrame:
                        *(F.coalesce(f.cast("double"), F.lit(0.0)).alias(f"f_{n}") for n, f in features.items()))
 
 
-def _scored(found: DataFrame, precision: float, train_rows: int) -> DataFrame:
+def _scored(found: DataFrame, precision: float) -> DataFrame:
     """``found`` with ``chosen``: valid candidates, and those that the trees are sure of."""
-    labels = {r["valid"]: r["count"] for r in found.where("kind is not null and plain").groupBy("valid").count().collect()}
-    if min(labels.get(True, 0), labels.get(False, 0)) < 20:
-        return found.withColumn("chosen", F.col("valid"))
     names = [c for c in found.columns if c.startswith("f_")]
-    found = VectorAssembler(inputCols=names, outputCol="features").transform(found)
-    draw = F.pmod(F.xxhash64("row", "kind", "start"), F.lit(DRAWS))
-    share = draws_to_pick(train_rows, sum(labels.values()))
-    sample = (found.where(F.col("kind").isNotNull() & F.col("plain") & (draw < share))
-              .select("features", F.col("valid").cast("double").alias("label"), (draw % 3 == 0).alias("held")))
-    sample = stored(sample, "labelled-candidates").coalesce(4)  # every task looks for candidates, few learn from them
-    model = GBTClassifier(maxIter=10, maxDepth=4, seed=1).fit(sample.where("not held"))
+    held = F.pmod(F.xxhash64("row", "kind", "start"), F.lit(3)) == 0
+    # Candidates that look alike are one row with their number as its weight, so the trees learn from all.
+    alike = (found.where(F.col("kind").isNotNull() & F.col("plain"))
+             .groupBy(*names, F.col("valid").cast("double").alias("label"), held.alias("held"))
+             .agg(F.count(F.lit(1)).cast("double").alias("weight")))
+    alike = stored(alike, "labelled-candidates")
+    labels = {r["label"]: r["n"] for r in alike.groupBy("label").agg(F.sum("weight").alias("n")).collect()}
+    if min(labels.get(1.0, 0), labels.get(0.0, 0)) < 20:
+        return found.withColumn("chosen", F.col("valid"))
+    assembler = VectorAssembler(inputCols=names, outputCol="features")
+    alike = assembler.transform(alike)
+    model = GBTClassifier(maxIter=10, maxDepth=4, seed=1, weightCol="weight").fit(alike.where("not held"))
     sure = vector_to_array(F.col("probability"))[1]
-    bins = (model.transform(sample.where("held")).groupBy(F.floor(sure * 100).alias("bin"))
-            .agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("right")).orderBy(F.desc("bin")).collect())
+    bins = (model.transform(alike.where("held")).groupBy(F.floor(sure * 100).alias("bin"))
+            .agg(F.sum("weight").alias("n"), F.sum(F.col("label") * F.col("weight")).alias("right"))
+            .orderBy(F.desc("bin")).collect())
     threshold, n, right = 2.0, 0, 0.0
     for b in bins:  # at most 101
         n, right = n + b["n"], right + b["right"]
         if right >= precision * n:
             threshold = b["bin"] / 100
-    return (model.transform(found)
+    return (model.transform(assembler.transform(found))
             .withColumn("chosen", F.col("valid") | (F.col("kind").isNotNull() & (sure >= threshold))))
 
 
-def personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text", precision: float = 0.98,
-                  train_rows: int = 20_000) -> DataFrame:
+def personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text", precision: float = 0.98) -> DataFrame:
     """Each row's ``key`` and ``spans``: ``array<struct<kind, start, end, valid>>`` in code points.
 
     Spans are sorted by kind, in the order of ``KINDS``, then by start. Every row of ``docs``
     gives one row, repeated rows and null keys included; null and empty texts have no spans.
-    The trees learn from at most about ``train_rows`` candidates; without enough of them
-    that pass and that fail their rules, only those that pass are reported.
+    The trees learn from two thirds of all candidates that have a rule, and the threshold is
+    set on the others; without enough that pass and that fail their rules, only those that
+    pass are reported.
     """
-    found = _scored(stored(candidates(docs, key, text), "candidates"), precision, train_rows)
+    found = _scored(stored(candidates(docs, key, text), "candidates"), precision)
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
     span = F.when(F.col("chosen"), F.struct(order.alias("order"), "start", "end", "kind", "valid"))
     spans = F.array_sort(F.collect_list(span))  # bounded by the length of one text

@@ -1,5 +1,8 @@
 """Stages of the corpus pipeline on small rows made up here."""
 
+import pandas as pd
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 DOCS = "doc_id long, text string, lang string"
@@ -37,3 +40,16 @@ def test_last_stages_clean_and_pack_what_is_left(spark, tmp_path):
     assert rows == {0: ("clean words", 11), 2: ("[assign] here", 13), 3: (None, None), 4: ("", 0), 5: ("clean words", 11)}
     pieces = corpus_pipeline.packed(spark, clean, str(tmp_path)).collect()
     assert sorted(p.doc_id for p in pieces) == [0, 2, 3, 4, 5] and len({p.sequence_id for p in pieces}) == 1
+
+
+def test_python_gets_long_texts_in_small_batches(spark):
+    @F.pandas_udf("long")
+    def batch_chars(texts: pd.Series) -> pd.Series:
+        return pd.Series([texts.str.len().sum()] * len(texts))
+
+    docs = spark.range(0, 40, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 100_000).alias("text"),
+                                           F.lit(500_000).alias("n_chars"))
+    for stage in (corpus_pipeline.without_secrets, corpus_pipeline.known_language):
+        spark.conf.unset(corpus_pipeline.BATCH_BYTES)
+        stage(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
+        assert docs.agg(F.max(batch_chars("text"))).first()[0] <= 5_000_000
